@@ -78,3 +78,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     and bounds the plan of iterative jobs."""
     work_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def materialize(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as a Parquet table in a new folder under the shared
+    working folder and return the table read back: later stages start from
+    stored rows instead of recomputing the plan."""
+    spark = df.sparkSession
+    path = run_dir(spark, name)
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return spark.read.parquet(path)
