@@ -18,7 +18,9 @@ def ts_lit(value: datetime) -> Column:
 
 
 def seconds_between(start, end) -> Column:
-    """Fractional seconds from ``start`` to ``end``; null if either is null."""
+    """Fractional seconds from ``start`` to ``end``; null if either is null.
+    On zone-less timestamps the difference is wall-clock, whatever the
+    session time zone (checked across a daylight-saving change)."""
     return (F.timestamp_diff("MICROSECOND", col(start), col(end)) / F.lit(1_000_000.0)).cast("double")
 
 
