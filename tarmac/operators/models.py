@@ -183,7 +183,7 @@ def _learner(preset: ModelPreset, numeric_positions: tuple[int, ...]):
     return "forest", RandomForestRegressor(
         labelCol=preset.target, numTrees=p["n_trees"], maxDepth=p["max_depth"],
         minInstancesPerNode=p["min_leaf_weight"], featureSubsetStrategy=p["feature_subset"],
-        bootstrap=p["bootstrap"], seed=p["seed"])
+        bootstrap=p["bootstrap"], seed=p["seed"], cacheNodeIds=True, checkpointInterval=10)
 
 
 def fit_model(data: DataFrame, preset: ModelPreset, lookup: DataFrame | None = None) -> TrainedModel:
