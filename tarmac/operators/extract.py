@@ -137,7 +137,8 @@ def estimate_at_landing(flights: DataFrame, messages: DataFrame, scope: RunScope
     landings = arrivals_landing_in_scope(flights, scope).select("gufi", "arrival_runway_actual_time").distinct()
     msgs = messages_in_lookback(messages, scope).select(
         "gufi", "timestamp", "record_timestamp", "arrival_runway_airline_time", "arrival_stand_airline_time")
-    pairs = landings.join(msgs, "gufi").where(F.col("record_timestamp") < F.col("arrival_runway_actual_time"))
+    pairs = balanced_join(msgs, landings, ["gufi"]).where(
+        F.col("record_timestamp") < F.col("arrival_runway_actual_time"))
     best = last_per_key(
         pairs, ["gufi"],
         order=["record_timestamp", "timestamp", "arrival_runway_airline_time", "arrival_stand_airline_time",
@@ -158,12 +159,15 @@ def first_scheduled_estimate(flights: DataFrame, messages: DataFrame, scope: Run
     candidates = messages_in_lookback(messages, scope).where(
         _in_range("arrival_runway_airline_time", scope) & F.col("arrival_stand_airline_time").isNotNull())
     arrivals = arrivals_landing_in_scope(flights, scope).select("gufi")
-    kept = candidates.join(arrivals, "gufi", "left_semi")
+    # The choice is per flight and the semi-join keeps or drops whole flights,
+    # so choosing first lets the top-1 aggregate combine map-side before any
+    # shuffle of the messages.
     best = first_per_key(
-        kept, ["gufi"],
+        candidates, ["gufi"],
         order=["timestamp", "record_timestamp", "arrival_runway_airline_time", "arrival_stand_airline_time",
                "message_type"],
         payload=["message_type", "timestamp", "arrival_runway_airline_time", "arrival_stand_airline_time"])
+    best = best.join(arrivals, "gufi", "left_semi")
     return best.select(
         "gufi", "message_type",
         F.col("timestamp").alias("source_timestamp"),

@@ -48,9 +48,17 @@ class Guard:
 
     def apply(self, df: DataFrame, raw_col: str, out_col: str) -> DataFrame:
         rounded = bankers_round(raw_col)
-        guarded = (self.missing_core() | self.excluded_value() | self.unseen()
-                   | F.coalesce(rounded < F.lit(0), F.lit(False)))
+        negative = F.coalesce(rounded < F.lit(0), F.lit(False))
+        guarded = self.missing_core() | self.excluded_value() | self.unseen() | negative
         return df.withColumns({
             "missing_core_features": self.missing_core(),
             "guarded": guarded,
         }).withColumn(out_col, F.when(F.col("guarded"), F.lit(self.default).cast("double")).otherwise(rounded))
+
+    def reasons(self, raw_col: str) -> Column:
+        """Why a row gets the default, as an array of labels (empty when the
+        model's prediction is used)."""
+        negative = F.coalesce(bankers_round(raw_col) < F.lit(0), F.lit(False))
+        labels = [(self.missing_core(), "missing_core_feature"), (self.excluded_value(), "excluded_category"),
+                  (self.unseen(), "unseen_category"), (negative, "negative_prediction")]
+        return F.filter(F.array(*[F.when(c, F.lit(name)) for c, name in labels]), lambda x: x.isNotNull())

@@ -74,7 +74,8 @@ def prepare(df: DataFrame, preset: ModelPreset, lookup: DataFrame | None,
         out = en.with_aircraft_class(out, lookup, out=feature_col("aircraft_class"))
     for enc in means:
         out = enc.transform(out)
-    nums = {feature_col(c): F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in preset.numeric_features}
+    nums = {feature_col(c): F.coalesce(F.nanvl(F.col(c).cast("double"), F.lit(0.0)), F.lit(0.0))
+            for c in preset.numeric_features}
     return out.withColumns(nums)
 
 

@@ -12,7 +12,7 @@ import logging
 import os
 import uuid
 from dataclasses import replace
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -453,6 +453,22 @@ def select_runs(run_log: DataFrame, airport: str = "KQMH", models=REGISTERED_MOD
     return by_id.unionByName(best.select("model", "registered_model", "run_id", "model_version", "policy"))
 
 
+def select_best_runs(run_log: DataFrame, metric_key: str, airport: str = "KQMH",
+                     models=REGISTERED_MODELS) -> DataFrame:
+    """Per model: the registered run with the lowest value of a named test
+    metric (ties: highest version, then greatest run id)."""
+    spark = run_log.sparkSession
+    wanted = spark.createDataFrame([(m, f"{m}_{airport}") for m in models], "model string, registered_name string")
+    scored = (run_log.where((F.col("metric_key") == metric_key) & F.col("metric_value").isNotNull()
+                            & ~F.isnan("metric_value"))
+              .join(wanted, F.col("registered_name") == F.col("registered_model"))
+              .select("model", "registered_model", "run_id", "model_version",
+                      (-F.col("metric_value")).alias("_score")))
+    best = last_per_key(scored, ["model"], ["_score", "model_version", "run_id"],
+                        payload=["registered_model", "run_id", "model_version"])
+    return best.withColumn("policy", F.lit(f"best:{metric_key}"))
+
+
 def select_model_run(spark: SparkSession, data_dir: str, airport: str = "KQMH",
                      explicit: dict | None = None) -> DataFrame:
     """The stored run to validate for each model."""
@@ -483,7 +499,8 @@ def validate_stored_model(spark: SparkSession, data_dir: str, model_name: str =
         "run_id", "registered_model", "model_version", "start_time")
     top = given.where(F.col("registered_model") == f"{model_name}_{scope.airport}").agg(
         F.max("model_version")).first()[0] or 0
-    ours = spark.createDataFrame([(run_id, f"{model_name}_{scope.airport}", int(top) + 1, datetime.utcnow())],
+    now = datetime.now(timezone.utc).replace(tzinfo=None)
+    ours = spark.createDataFrame([(run_id, f"{model_name}_{scope.airport}", int(top) + 1, now)],
                                  "run_id string, registered_model string, model_version long, "
                                  "start_time timestamp_ntz")
     chosen = select_runs(given.unionByName(ours), scope.airport, (model_name,),
