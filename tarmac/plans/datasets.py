@@ -53,11 +53,16 @@ def clean_rows(spark: SparkSession, data_dir: str, scope: RunScope) -> DataFrame
     return cl.add_split(cl.total_taxi_time(repaired_rows(spark, data_dir, scope)), scope)
 
 
-def impeded_base_rows(spark: SparkSession, data_dir: str, scope: RunScope) -> DataFrame:
+def impeded_base_rows(spark: SparkSession, data_dir: str, scope: RunScope, stored: bool = True) -> DataFrame:
     """Runway override, one row per flight, fallback and repair — without the
-    surface-system join.  Departures are still present."""
+    surface-system join.  Departures are still present.
+
+    The traffic sweeps, the gate proxy and the model input all read these
+    rows; they are written once to the shared folder (one row per flight)
+    instead of being recomputed from the feed by each consumer."""
     deduped = cl.dedup_flights(override_rows(spark, data_dir, scope))
-    return cl.leg_flag_repair(cl.stand_time_fallback(deduped))
+    base = cl.leg_flag_repair(cl.stand_time_fallback(deduped))
+    return materialize(base, "impeded_base_rows") if stored else base
 
 
 CLEAN_COLUMNS = [
