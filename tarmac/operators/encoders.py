@@ -10,7 +10,6 @@ unseen value encodes as all zeros.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline
@@ -117,11 +116,3 @@ def one_hot_pipeline(categorical: tuple[str, ...], numeric: tuple[str, ...],
     assembler = VectorAssembler(inputCols=[f"{c}__oh" for c in categorical] + list(numeric),
                                 outputCol=features_col, handleInvalid="keep")
     return Pipeline(stages=[*indexers, encoder, assembler])
-
-
-def save_table(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)
-
-
-def load_table(spark: SparkSession, path: str) -> DataFrame | None:
-    return spark.read.parquet(path) if os.path.exists(path) or "://" in path else None

@@ -213,7 +213,10 @@ def fit_model(data: DataFrame, preset: ModelPreset, lookup: DataFrame | None = N
     fit_rows = prepared.where(guard.input_ok() & F.col(preset.target).isNotNull())
     if preset.unimpeded_only:
         fit_rows = fit_rows.where(F.col("unimpeded_AMA"))
-    encoded = encoder.transform(fit_rows).select("features", preset.target)
+    # Tree learners parallelise over input partitions: spread the (small)
+    # model input over the cluster's cores.
+    parallelism = train.sparkSession.sparkContext.defaultParallelism
+    encoded = encoder.transform(fit_rows).select("features", preset.target).repartition(parallelism)
     n_onehot = sum(len(m.labels) for m in encoder.stages[:len(cats)])
     numeric_positions = tuple(range(n_onehot, n_onehot + len(nums)))
     kind, learner = _learner(preset, numeric_positions)

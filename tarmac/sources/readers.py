@@ -9,8 +9,6 @@ table with the declared columns.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructType
@@ -35,13 +33,13 @@ def nan_to_null(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    if "://" not in path:
-        return os.path.exists(path)
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists, on the local disk or any Hadoop filesystem
+    (plain paths and URIs alike)."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    return bool(fs.exists(hpath))
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -52,7 +50,7 @@ def read_source(spark: SparkSession, data_dir: str, name: str, *, keep_nan: bool
     """Read source ``name`` from ``data_dir`` with its declared schema."""
     schema = SCHEMAS[name]
     path = source_path(data_dir, name)
-    if name in OPTIONAL_SOURCES and not _exists(spark, path):
+    if name in OPTIONAL_SOURCES and not path_exists(spark, path):
         return empty_table(spark, schema)
     df = spark.read.schema(schema).parquet(path)
     return df if keep_nan else nan_to_null(df)
@@ -61,6 +59,6 @@ def read_source(spark: SparkSession, data_dir: str, name: str, *, keep_nan: bool
 def read_optional_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A snapshot whose consumer accepts an empty table: a missing path reads
     as zero rows with the declared columns."""
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return empty_table(spark, schema)
     return spark.read.schema(schema).option("header", True).csv(path)
