@@ -509,7 +509,9 @@ def validate_stored_model(spark: SparkSession, data_dir: str, model_name: str =
     stored = TrainedModel.load(spark, chosen_path) if chosen["run_id"] != run_id else TrainedModel.load(spark, path)
     vscope = replace(scope.with_range(VALIDATION_START, VALIDATION_END), cutoff=VALIDATION_START)
     data = model_input(spark, data_dir, preset, vscope)
-    metrics = report_for(preset, stored.score(data))
+    # Every flight landing in the validation range is test; only test keys
+    # are reported.
+    metrics = report_for(preset, stored.score(data)).where(F.col("metric_key").endswith("_test"))
     append_run_log(spark, metrics, f"validate-{chosen['run_id']}", preset, vscope,
                    {"validated_run_id": chosen["run_id"]})
     return metrics

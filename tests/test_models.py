@@ -65,7 +65,8 @@ def test_jdbc_chunk_predicates_cover_range_once():
     assert preds[-1].endswith("t <= TIMESTAMP '2026-03-29 00:00:00'")
 
 
-@pytest.mark.parametrize("name", ["audit_prediction_table", "select_model_run"])
+@pytest.mark.parametrize("name", ["audit_prediction_table", "select_model_run", "model_sample_rows",
+                                  "run_metrics_long"])
 def test_matches_sql(spark, sf_mid, name):
     assert_same_rows(getattr(modeling, name)(spark, sf_mid), duck_rows(sf_mid, name))
 
@@ -97,3 +98,8 @@ def test_trained_ramp_model(spark, sf_mid):
 def test_impeded_models_beat_baseline(spark, sf_mid):
     metrics = {r.metric_key: r.metric_value for r in modeling.train_impeded_ramp(spark, sf_mid).collect()}
     assert metrics["mean_absolute_error_test"] <= metrics["baseline_mean_absolute_error_test"] * 1.1
+
+
+def test_validation_reports_test_keys_only(spark, sf_mid):
+    rows = modeling.validate_stored_model(spark, sf_mid).collect()
+    assert rows and all(r.metric_key.endswith("_test") for r in rows)
