@@ -119,3 +119,19 @@ def unimpeded_share_by_runway(spark: SparkSession, data_dir: str, scope: RunScop
         exact_quantile(F.when(u, F.col("actual_arrival_ama_taxi_time")), 0.5).alias("median_unimpeded_ama"))
     return out.select("arrival_runway_actual", "group", "flights", "unimpeded",
                       (F.col("unimpeded") / F.col("flights")).alias("share"), "median_unimpeded_ama")
+
+
+def taxi_in_by_hour_of_day(spark: SparkSession, data_dir: str, scope: RunScope = DEFAULT_SCOPE) -> DataFrame:
+    """Per hour of day of landing: arrivals of the impeded model input, their
+    median movement-area and ramp times, and the mean number of flights on
+    the surface at landing — the congestion profile the impeded models learn."""
+    rows = ds.impeded_dataset(spark, data_dir, scope)
+    hour = F.hour(F.col("landing"))
+    base = ds.impeded_base_rows(spark, data_dir, scope).select("gufi", F.col("arrival_runway_actual_time")
+                                                               .alias("landing"))
+    rows = rows.join(base, "gufi")
+    return rows.groupBy(hour.alias("hour_of_day")).agg(
+        F.count(F.lit(1)).cast("long").alias("arrivals"),
+        exact_quantile("actual_arrival_ama_taxi_time", 0.5).alias("median_ama"),
+        exact_quantile("actual_arrival_ramp_taxi_time", 0.5).alias("median_ramp"),
+        F.avg("total_flights_on_surface").alias("mean_flights_on_surface"))

@@ -8,7 +8,7 @@ from tarmac.plans import modeling, reports
 from tarmac.plans import sql_text
 
 REPORTS = ["airline_estimate_accuracy", "taxi_time_profile", "surveillance_coverage", "excess_taxi_vs_undelayed",
-           "gate_proxy_agreement", "unimpeded_share_by_runway"]
+           "gate_proxy_agreement", "unimpeded_share_by_runway", "taxi_in_by_hour_of_day"]
 MODELING = ["group_baseline", "unimpeded_ramp_slice", "error_metrics_by_group", "tolerance_curve",
             "guarded_baseline", "performance_report", "second_truth_report", "default_response",
             "unimpeded_ama_report", "second_truth_ama_report",
