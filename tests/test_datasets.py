@@ -46,6 +46,7 @@ def test_split_is_partitioning_independent(spark, sf_mid):
 
 
 def test_time_split_edges(spark):
+    # Made-up landings: exactly at the cutoff, unknown, just before.
     rows = spark.createDataFrame(
         [("a", datetime(2026, 3, 22)), ("b", None), ("c", datetime(2026, 3, 21, 23, 59, 59))],
         "gufi string, arrival_runway_actual_time timestamp_ntz")
@@ -56,6 +57,7 @@ def test_time_split_edges(spark):
 
 
 def test_ama_time_filter_edges(spark):
+    # Made-up movement-area times around both bounds.
     rows = spark.createDataFrame([(0.0,), (1.0,), (3599.0,), (3600.0,), (None,)],
                                  "actual_arrival_ama_taxi_time double")
     kept = sorted(r[0] for r in rows.where(cl.valid_ama_time()).collect())
@@ -63,6 +65,7 @@ def test_ama_time_filter_edges(spark):
 
 
 def test_null_keys_match_in_undelayed_join(spark):
+    # Made-up flight and surface-system rows with a null call sign on both sides.
     ts = datetime(2026, 3, 2, 8)
     left = spark.createDataFrame([("g1", None, True, False, ts, "KQAA", "KQMH")],
                                  "gufi string, acid string, isarrival boolean, isdeparture boolean, "
@@ -78,6 +81,7 @@ def test_null_keys_match_in_undelayed_join(spark):
 
 
 def test_fallback_keeps_ramp_time_null(spark):
+    # Made-up arrival with no actual stand time but an airline one.
     rows = spark.createDataFrame(
         [("g", datetime(2026, 3, 2, 8), None, datetime(2026, 3, 2, 8, 20), None, None, None)],
         "gufi string, arrival_runway_actual_time timestamp_ntz, arrival_stand_actual_time timestamp_ntz, "

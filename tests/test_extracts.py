@@ -37,6 +37,7 @@ def test_aircraft_lookup(spark, sf_small):
 
 def test_aircraft_lookup_fails_on_conflict(spark):
     from tarmac.operators.extract import aircraft_class_lookup
+    # Made-up lookup rows: one type listed with two classes.
     df = spark.createDataFrame([(" A320", "NB\r"), ("A320", "WB"), ("B738", "NB")], "aircraft_type string, category string")
     with pytest.raises(Exception, match="conflicting"):
         aircraft_class_lookup(df).collect()

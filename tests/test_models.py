@@ -52,6 +52,7 @@ def test_summary_bound_falls_back_to_distributed(spark):
 def test_guard_reasons(spark):
     from tarmac.operators.guard import Guard
     g = Guard(("rw",), {"rw": ("05",)}, {"rw": ("17C",)}, 9.0)
+    # Made-up raw predictions hitting each guard rule.
     rows = spark.createDataFrame([("17C", 3.0), ("05", 3.0), (None, -5.0)], "rw string, raw double")
     got = [r.why for r in rows.select(g.reasons("raw").alias("why")).collect()]
     assert got == [[], ["excluded_category", "unseen_category"], ["missing_core_feature", "negative_prediction"]]

@@ -58,6 +58,7 @@ def test_approx_quantiles_within_rank_error(spark, sf_mid):
 
 def test_baseline_edge_cases(spark):
     from tarmac.operators.baseline import GroupBaseline
+    # Made-up training targets per runway.
     train = spark.createDataFrame([("A", 10.0), ("B", 20.0), ("C", 90.0), (None, 5.0)], "rw string, y double")
     model = GroupBaseline(("rw",), "y", "quantile", 0.2).fit(train)
     assert model.default == 20.0
@@ -72,6 +73,7 @@ def test_baseline_edge_cases(spark):
 def test_guard_rounding_and_default(spark):
     from tarmac.operators.guard import Guard
     g = Guard(("rw",), {"rw": ("05",)}, {"rw": ("17C",)}, 7.5)
+    # Made-up raw predictions around rounding and sign edges.
     rows = spark.createDataFrame([("17C", 2.5), ("17C", 3.5), ("17C", -0.4), ("17C", -0.6), ("05", 3.0),
                                   ("", 3.0), ("99", 3.0)], "rw string, raw double")
     got = [r.out for r in g.apply(rows, "raw", "out").collect()]
@@ -81,5 +83,6 @@ def test_guard_rounding_and_default(spark):
 def test_percent_within_is_strict(spark):
     from pyspark.sql import functions as F
     from tarmac.functions.metrics import percent_within
+    # Made-up errors of exactly 1 and of 0.5.
     rows = spark.createDataFrame([(10.0, 9.0), (10.0, 9.5)], "y double, p double")
     assert rows.agg(percent_within(1)(F.col("y"), F.col("p"))).first()[0] == 50.0
