@@ -187,17 +187,33 @@ def _learner(preset: ModelPreset, numeric_positions: tuple[int, ...]):
         bootstrap=p["bootstrap"], seed=p["seed"], cacheNodeIds=True, checkpointInterval=10)
 
 
-def fit_model(data: DataFrame, preset: ModelPreset, lookup: DataFrame | None = None) -> TrainedModel:
-    """Fit encoders, learner, guard, baseline and default on the training
-    rows of ``data``."""
-    train = data.where(F.col("group") == F.lit("train"))
+def fit_encoders(train: DataFrame, preset: ModelPreset, lookup: DataFrame | None = None):
+    """Mean encoders and the one-hot/assembler pipeline, fitted on training
+    rows; returns (mean encoders, prepared training rows, pipeline model)."""
     means = []
     for out_col, keys in preset.mean_encoders:
         means.append(en.fit_mean_encoder(train, keys, preset.target, feature_col(out_col)))
     prepared = prepare(train, preset, lookup, means).cache()
     cats = tuple(feature_col(c) for c in categorical_features(preset))
     nums = tuple(feature_col(c) for c in numeric_features(preset))
-    encoder = en.one_hot_pipeline(cats, nums).fit(prepared)
+    return means, prepared, en.one_hot_pipeline(cats, nums).fit(prepared)
+
+
+def encode(data: DataFrame, preset: ModelPreset, lookup: DataFrame | None = None) -> DataFrame:
+    """Every row of ``data`` with its feature vector, encoders fitted on the
+    training rows."""
+    means, prepared, encoder = fit_encoders(data.where(F.col("group") == F.lit("train")), preset, lookup)
+    prepared.unpersist()
+    return encoder.transform(prepare(data, preset, lookup, means))
+
+
+def fit_model(data: DataFrame, preset: ModelPreset, lookup: DataFrame | None = None) -> TrainedModel:
+    """Fit encoders, learner, guard, baseline and default on the training
+    rows of ``data``."""
+    train = data.where(F.col("group") == F.lit("train"))
+    means, prepared, encoder = fit_encoders(train, preset, lookup)
+    cats = tuple(feature_col(c) for c in categorical_features(preset))
+    nums = tuple(feature_col(c) for c in numeric_features(preset))
 
     # Training categories of the core one-hot features: one row per category,
     # bounded by the airport's runways and stands.

@@ -36,7 +36,7 @@ from tarmac.operators import encoders as en
 from tarmac.operators import evaluate as ev
 from tarmac.operators.baseline import GroupBaseline
 from tarmac.operators.guard import Guard
-from tarmac.operators.models import TrainedModel, default_value, fit_model, prepare
+from tarmac.operators.models import TrainedModel, default_value, encode, fit_model
 from tarmac.plans import datasets as ds
 from tarmac.session import materialize, work_dir
 from tarmac.sources.readers import read_source
@@ -414,9 +414,8 @@ def feature_matrix(spark: SparkSession, data_dir: str, scope: RunScope = DEFAULT
     in each model's fixed column order."""
     parts = []
     for preset in (UNIMPEDED_RAMP, UNIMPEDED_AMA, IMPEDED_AMA, IMPEDED_RAMP):
-        model, _, _ = trained(spark, data_dir, preset, scope)
         data = model_input(spark, data_dir, preset, scope)
-        enc = model.encoder.transform(prepare(data, preset, model.lookup, model.means))
+        enc = encode(data, preset, _lookup(spark, data_dir, preset))
         parts.append(enc.select(F.lit(preset.name).alias("model"), "gufi", "group",
                                 vector_to_array(F.col("features")).alias("features")))
     out = parts[0]

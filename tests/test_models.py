@@ -104,3 +104,16 @@ def test_impeded_models_beat_baseline(spark, sf_mid):
 def test_validation_reports_test_keys_only(spark, sf_mid):
     rows = modeling.validate_stored_model(spark, sf_mid).collect()
     assert rows and all(r.metric_key.endswith("_test") for r in rows)
+
+
+def test_feature_matrix_has_fixed_width_per_model(spark, sf_mid):
+    fm = modeling.feature_matrix(spark, sf_mid)
+    from pyspark.sql import functions as F
+    widths = {r.model: (r.lo, r.hi, r.n) for r in fm.groupBy("model").agg(
+        F.min(F.size("features")).alias("lo"), F.max(F.size("features")).alias("hi"),
+        F.count(F.lit(1)).alias("n")).collect()}
+    assert set(widths) == {"unimp_ramp_GBR", "unimp_AMA_XGB", "impeded_ama", "impeded_ramp"}
+    for model, (lo, hi, n) in widths.items():
+        assert lo == hi and lo > 0
+    ramp_rows = modeling.model_input(spark, sf_mid, modeling.UNIMPEDED_RAMP, modeling.DEFAULT_SCOPE).count()
+    assert widths["unimp_ramp_GBR"][2] == ramp_rows
