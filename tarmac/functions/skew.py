@@ -44,8 +44,10 @@ def balanced_join(big: DataFrame, small: DataFrame, keys: Sequence[str], how: st
     if small_b is not None:
         return big.join(small_b, keys, how)
 
+    # At most rows/hot_key_rows keys: small, computed once and shared by
+    # both sides of the join.
     hot = (big.groupBy(*keys).count().where(F.col("count") > hot_key_rows)
-           .select(*keys, F.lit(True).alias("_hot")))
+           .select(*keys, F.lit(True).alias("_hot"))).cache()
     hot_b = broadcast_if_small(hot, max_broadcast_rows)
     hot = hot_b if hot_b is not None else hot
     salt_cols = [c for c in big.columns if c not in keys] or keys
