@@ -117,3 +117,15 @@ def test_feature_matrix_has_fixed_width_per_model(spark, sf_mid):
         assert lo == hi and lo > 0
     ramp_rows = modeling.model_input(spark, sf_mid, modeling.UNIMPEDED_RAMP, modeling.DEFAULT_SCOPE).count()
     assert widths["unimp_ramp_GBR"][2] == ramp_rows
+
+
+def test_boosting_splits_numeric_features(spark):
+    # Made-up rows: the target steps up with a numeric feature (0..99) next to
+    # a constant one-hot-like column.
+    data = [(1.0, float(x), 10.0 if x < 50 else 100.0) for x in range(100)]
+    df = VectorAssembler(inputCols=["a", "n"], outputCol="features").transform(
+        spark.createDataFrame(data, "a double, n double, y double"))
+    model = BoostedTrees(loss="squared", n_trees=100, max_depth=1, step_size=0.5, min_leaf_weight=1,
+                         min_split_weight=2, numeric_positions=(1,), label_col="y").fit(df)
+    got = {r.n: r.prediction for r in model.transform(df).collect()}
+    assert abs(got[10.0] - 10.0) < 1.0 and abs(got[90.0] - 100.0) < 1.0
