@@ -86,3 +86,11 @@ def test_percent_within_is_strict(spark):
     # Made-up errors of exactly 1 and of 0.5.
     rows = spark.createDataFrame([(10.0, 9.0), (10.0, 9.5)], "y double, p double")
     assert rows.agg(percent_within(1)(F.col("y"), F.col("p"))).first()[0] == 50.0
+
+
+def test_terminal_rule(spark):
+    from tarmac.operators.encoders import terminal_of
+    # Made-up stand names: letters, letters with digits, numbered remote stands, a leading space.
+    rows = spark.createDataFrame([("B7",), ("CARGO3",), ("413",), (" 5A",), ("-",), (None,)], "s string")
+    got = [r.t for r in rows.select(terminal_of("s").alias("t")).collect()]
+    assert got == ["B", "CARGO", "4", "5", None, None]
