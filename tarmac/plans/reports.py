@@ -18,9 +18,12 @@ from tarmac.sources.readers import read_source
 def airline_estimate_accuracy(spark: SparkSession, data_dir: str, scope: RunScope = DEFAULT_SCOPE) -> DataFrame:
     """Airline taxi-in estimates (at landing, first scheduled) against the
     measured total taxi time, per estimator and group."""
-    est = ds.attach_estimates(spark, data_dir, scope)
-    clean = ds.clean_rows(spark, data_dir, scope).select("gufi", "group", "actual_arrival_total_taxi_time")
-    rows = est.join(clean, "gufi")
+    # The clean table's arrivals are the repaired arrivals the estimates attach
+    # to: one pass over the cleaning chain serves both.
+    clean = ds.clean_rows(spark, data_dir, scope).where(F.col("isarrival")).select(
+        "gufi", "group", "actual_arrival_total_taxi_time")
+    at_landing, scheduled = ds.landing_estimates(spark, data_dir, scope)
+    rows = ds.with_estimates(clean, at_landing, scheduled)
     long = rows.select("group", F.col("actual_arrival_total_taxi_time").alias("y"), F.explode(F.array(
         F.struct(F.lit("at_landing").alias("estimator"), F.col("airline_taxi_in_prediction_seconds").alias("p")),
         F.struct(F.lit("scheduled").alias("estimator"), F.col("scheduled_taxi_in_prediction_seconds").alias("p")),
