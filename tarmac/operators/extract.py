@@ -233,9 +233,9 @@ def aircraft_class_lookup(classes: DataFrame) -> DataFrame:
                              _trim_all("category").alias("category"))
     cleaned = cleaned.where(F.col("aircraft_type").isNotNull() & (F.col("aircraft_type") != ""))
     grouped = cleaned.groupBy("aircraft_type").agg(
-        F.count_distinct("category").alias("_n"), F.max("category").alias("_c"))
-    return grouped.select(
-        "aircraft_type",
-        F.when(F.col("_n") > 1, F.raise_error(F.concat(F.lit("conflicting aircraft classes for type "),
-                                                        F.col("aircraft_type"))))
-        .otherwise(F.col("_c")).cast("string").alias("category"))
+        F.count_distinct("category").alias("_n"), F.max("category").alias("category"))
+    # The check is a filter, not a projected column, so that it runs whatever
+    # the consumer selects (an unused column would be pruned away).
+    conflict = F.raise_error(F.concat(F.lit("conflicting aircraft classes for type "), F.col("aircraft_type")))
+    checked = grouped.where(F.when(F.col("_n") > 1, conflict.cast("boolean")).otherwise(F.lit(True)))
+    return checked.select("aircraft_type", F.col("category").cast("string").alias("category"))

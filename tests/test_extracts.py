@@ -53,3 +53,11 @@ def test_speed_fraction_salted_path_equals_plain(spark, sf_small):
     plain = extracts.speed_fraction(spark, sf_small)
     salted = extracts.speed_fraction(spark, sf_small, max_broadcast_rows=0, hot_key_rows=50, salt_buckets=4)
     assert_same_rows(salted, plain.toPandas())
+
+
+def test_aircraft_lookup_conflict_fails_any_action(spark):
+    from tarmac.operators.extract import aircraft_class_lookup
+    # Made-up lookup rows: one type listed with two classes.
+    df = spark.createDataFrame([("A320", "NB"), ("A320 ", "WB")], "aircraft_type string, category string")
+    with pytest.raises(Exception, match="conflicting"):
+        aircraft_class_lookup(df).count()
