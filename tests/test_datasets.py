@@ -2,7 +2,6 @@ import os
 from datetime import datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from oracle_check import assert_same_rows, duck_rows
 from tarmac.config import RunScope
