@@ -32,6 +32,7 @@ from tarmac.operators import encoders as en
 from tarmac.operators.baseline import GroupBaseline, GroupBaselineModel
 from tarmac.operators.boosting import BoostedTrees, QuantileBoostModel
 from tarmac.operators.guard import Guard
+from tarmac.session import work_dir
 
 TEXT_FEATURES = ("carrier", "aircraft_type")
 
@@ -210,6 +211,9 @@ def encode(data: DataFrame, preset: ModelPreset, lookup: DataFrame | None = None
 def fit_model(data: DataFrame, preset: ModelPreset, lookup: DataFrame | None = None) -> TrainedModel:
     """Fit encoders, learner, guard, baseline and default on the training
     rows of ``data``."""
+    # Learners checkpoint into the shared folder (forest node ids, boosting
+    # state); make sure the session has it registered before fitting.
+    work_dir(data.sparkSession)
     train = data.where(F.col("group") == F.lit("train"))
     means, prepared, encoder = fit_encoders(train, preset, lookup)
     cats = tuple(feature_col(c) for c in categorical_features(preset))
