@@ -2,7 +2,7 @@
 
 Jobs that write tables (snapshots, model inputs, stored models, run logs)
 or cut lineage write under one shared folder: the one the cluster names in
-``spark.checkpoint.dir``.  Only when the session has none (a laptop, a
+``spark.checkpoint.dir``.  Only when a local session has none (a laptop, a
 test) do we create a fresh private folder and register it.
 """
 
@@ -51,27 +51,32 @@ def build_local_session(cores: int = 8, shuffle_partitions: int = 8, app: str =
 
 
 def work_dir(spark: SparkSession) -> str:
-    """The shared folder for written tables and checkpoints.
+    """The shared folder for written tables, stored models and checkpoints.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder);
-    when neither is set, create a private folder and register it.
+    This is the folder that ``spark.checkpoint.dir`` names, itself: what one
+    application stores there under a stable name, the next one finds.  When
+    the session has none, a local session gets a private folder; a cluster
+    session fails, since its machines share no temporary folder.
     """
-    conf_dir = spark.conf.get("spark.checkpoint.dir", None)
-    ctx_dir = spark.sparkContext.getCheckpointDir()
-    if ctx_dir:
-        return ctx_dir
-    if conf_dir:
-        spark.sparkContext.setCheckpointDir(conf_dir)
-        return spark.sparkContext.getCheckpointDir() or conf_dir
-    local = tempfile.mkdtemp(prefix="tarmac-work-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
-    return spark.sparkContext.getCheckpointDir() or local
+    path = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    if not path:
+        registered = context.getCheckpointDir()
+        if registered:
+            path = os.path.dirname(registered.rstrip("/"))
+        elif context.master == "local" or context.master.startswith("local["):
+            path = tempfile.mkdtemp(prefix="tarmac-work-")
+        else:
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
+        spark.conf.set("spark.checkpoint.dir", path)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(path)
+    return path.rstrip("/")
 
 
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new folder under the working folder for one run of one job."""
-    return os.path.join(work_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+    return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
