@@ -129,7 +129,23 @@ def covered(starts: np.ndarray, widths: np.ndarray | int, total: int) -> np.ndar
     return np.cumsum(change[:-1]) > 0
 
 
+def sums_before(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Sum of the values before each border."""
+    return np.concatenate(([0], np.cumsum(values, dtype=np.int64)))[bounds]
+
+
 def sums_by_row(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Sum of the values that belong to each document."""
-    total = np.concatenate(([0], np.cumsum(values, dtype=np.int64)))
-    return total[bounds[1:]] - total[bounds[:-1]]
+    return np.diff(sums_before(values, bounds))
+
+
+def joined_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, bounds: np.ndarray) -> list[str]:
+    """The words of each document with one space between them."""
+    sizes = ends - starts + 1
+    stops = np.cumsum(sizes)
+    source = np.arange(int(stops[-1]) if len(stops) else 0) - np.repeat(stops - sizes - starts, sizes)
+    out = data[np.minimum(source, max(0, len(data) - 1))] if len(source) else data[:0].copy()
+    out[stops - 1] = 0x20
+    stops = np.concatenate(([0], stops))[bounds].tolist()
+    whole = out.tobytes()
+    return [whole[low : max(low, high - 1)].decode("utf-8", "replace") for low, high in zip(stops[:-1], stops[1:], strict=True)]
