@@ -41,7 +41,7 @@ def _power_table(name: str, base: np.uint64, size: int) -> np.ndarray:
         table = np.full(max(size, BLOCK_BYTES + 1), base, np.uint64)
         table[0] = 1
         np.multiply.accumulate(table, out=table)
-        if size <= 4 * BLOCK_BYTES:
+        if size <= 16 * BLOCK_BYTES:
             _powers[name] = table
     return table[:size]
 
@@ -88,7 +88,7 @@ class Block:
         return starts, ends, np.searchsorted(starts, self.offsets)
 
 
-def blocks(texts: pa.Array) -> Iterator[Block]:
+def blocks(texts: pa.Array, size: int | None = None) -> Iterator[Block]:
     """Cut a column of text into blocks; null counts as empty text."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
@@ -100,7 +100,7 @@ def blocks(texts: pa.Array) -> Iterator[Block]:
     data = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
     row = 0
     while row < len(texts):
-        end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + BLOCK_BYTES, "right")) - 1)
+        end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + (size or BLOCK_BYTES), "right")) - 1)
         yield Block(row, data[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row])
         row = end
 
