@@ -104,7 +104,8 @@ def scan_for_secrets(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RUL
     spans = [
         F.when(F.array_contains("due", rule.version), F.transform(_spans(F.col("text"), rule), named(rule))).otherwise(none) for rule in rules
     ]
-    read.select("content", F.col("due").alias("rules"), F.concat(*spans).alias("found")).write.mode("append").parquet(ledger)
+    scanned = read.select("content", F.col("due").alias("rules"), F.concat(*spans).alias("found"))
+    scanned.dropDuplicates(["content"]).write.mode("append").parquet(ledger)
 
     order = F.create_map(*(x for n, rule in enumerate(rules) for x in (F.lit(rule.version), F.struct(F.lit(n).alias("order"), F.lit(rule.kind).alias("kind")))))
     now = spark.read.schema(schema).parquet(ledger).where("size(found) > 0").select("content", F.explode("found").alias("one"))
