@@ -10,29 +10,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import contamination, near_duplicates, packing, pseudonyms, quality, tokens
+from tarmac.llm import contamination, near_duplicates, packing, pseudonyms, quality, sieve, tokens
 from tarmac.session import materialize
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    rejected = quality.judge_quality(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    judged = materialize(quality.judge_quality(docs).select("doc_id", "kept"), "quality-verdicts")
+    return sieve.without(docs, judged.where("not kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document, that with the smallest ``doc_id``, of each group that
     shares four fifths of its five-word shingles."""
     groups = near_duplicates.near_duplicate_groups(docs, width=5, percent=80)
-    copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    return sieve.without(docs, materialize(groups.where("doc_id <> component_id").select("doc_id"), "near-copies"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents of which less than a twentieth comes from the benchmark."""
     found = contamination.find_benchmark_passages(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
-    hit = found.where(contamination.is_contaminated()).select("doc_id").distinct()
-    return docs.join(hit, "doc_id", "left_anti").select(docs.columns)
+    return sieve.without(docs, materialize(found.where(contamination.is_contaminated()).select("doc_id"), "contaminated"))
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

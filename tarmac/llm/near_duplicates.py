@@ -105,26 +105,39 @@ def shingle_sets(texts: pa.Array, width: int, wanted: np.ndarray | None = None)
             yield block.first + row, own
 
 
-def _sketches(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Size, fingerprint and index keys of every document's set."""
+def _fingerprint(shingles: np.ndarray) -> int:
+    return int(text.mix(shingles).sum(dtype=np.uint64).view(np.int64))
+
+
+def _sketches(docs: DataFrame, width: int) -> DataFrame:
+    """Size and fingerprint of every document's set."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, prints, keys, counts = [], [], [np.zeros(0, np.uint64)], [0]
-            for _, own in shingle_sets(batch.column("text"), width):
-                sizes.append(len(own))
-                prints.append(int(text.mix(own).sum(dtype=np.uint64).view(np.int64)))
-                if len(own):
-                    keys.append(segment_keys(own, percent))
-                counts.append(len(keys[-1]) if len(own) else 0)
-            lists = pa.ListArray.from_arrays(pa.array(np.cumsum(counts), pa.int32()), pa.array(np.concatenate(keys).view(np.int64)))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(prints, pa.int64()), lists], ["doc_id", "n_shingles", "print", "keys"]
-            )
-
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        sketch, "doc_id long, n_shingles long, print long, keys array<long>"
-    )
+            found = [(len(own), _fingerprint(own)) for _, own in shingle_sets(batch.column("text"), width)]
+            sizes, prints = (pa.array(values, pa.int64()) for values in (zip(*found, strict=True) if found else ([], [])))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), sizes, prints], ["doc_id", "n_shingles", "print"])
+
+    return docs.mapInArrow(sketch, "doc_id long, n_shingles long, print long")
+
+
+def _index(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Index keys of the documents' sets.  Of equal sets in a batch only that
+    with the smallest ``doc_id`` is indexed, so that copies don't pile up."""
+
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column("doc_id").to_pylist()
+            first = {}
+            for row, own in shingle_sets(batch.column("text"), width):
+                name = (len(own), _fingerprint(own))
+                if len(own) and (name not in first or ids[row] < first[name][0]):
+                    first[name] = (ids[row], segment_keys(own, percent).view(np.int64))
+            kinds = (pa.int64(), pa.list_(pa.int64()))
+            columns = zip(*first.values(), strict=True) if first else ([], [])
+            yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, kinds, strict=True)], ["doc_id", "keys"])
+
+    return docs.where("doc_id is not null").mapInArrow(index, "doc_id long, keys array<long>")
 
 
 def _compare(table: pa.Table, percent: int) -> pa.Table:
@@ -181,7 +194,8 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     nothing.  Rows that repeat a ``doc_id`` count as one document for groups;
     a row without ``doc_id`` gets a null group.  Other columns are ignored.
     """
-    sketches = materialize(_sketches(docs, width, percent), "shingle-sketches")
+    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    sketches = materialize(_sketches(docs, width), "shingle-sketches")
     filled = sketches.where("doc_id is not null and n_shingles > 0")
     equal = filled.groupBy("print", "n_shingles").agg(
         F.min("doc_id").alias("first"), F.count_distinct("doc_id").alias("copies")
@@ -190,9 +204,9 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     copied = equal.where("copies > 1")
     members = filled.select("doc_id", "print", "n_shingles").join(copied, ["print", "n_shingles"])
     members = materialize(members.select("doc_id", "first", "copies").distinct(), "equal-members")
-    alone = filled.join(members.where("doc_id <> first").select("doc_id").distinct(), "doc_id", "left_anti")
-    keyed = alone.select("doc_id", F.explode("keys").alias("key"))
+    keyed = _index(docs, width, percent).select("doc_id", F.explode("keys").alias("key"))
     hubs = keyed.withColumn("hub", F.expr("min(doc_id) over (partition by key)")).where("doc_id <> hub")
+    hubs = hubs.join(members.where("doc_id <> first").select("doc_id").distinct(), "doc_id", "left_anti")
     clusters = materialize(components(hubs.select(F.col("doc_id").alias("a"), F.col("hub").alias("b"))), "clusters")
 
     # Cut clusters into tasks of bounded size.
@@ -214,7 +228,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     )
 
     wanted = sieve.build(clusters, F.xxhash64("node"))
-    hashed = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).withColumn("hash", F.xxhash64("doc_id"))
+    hashed = docs.withColumn("hash", F.xxhash64("doc_id"))
 
     def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

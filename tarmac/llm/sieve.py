@@ -8,6 +8,7 @@ of the work; the result stays the same.
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,3 +37,18 @@ def passes(sieve: Broadcast, hashes: np.ndarray) -> np.ndarray:
     table = sieve.value
     slot = hashes.view(np.uint64) & np.uint64(len(table) * 8 - 1)
     return (table[(slot >> np.uint64(3)).astype(np.int64)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 > 0
+
+
+def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Rows of ``docs`` whose ``doc_id`` is not among those of ``rejected``.
+    Only rows that the bitmap can't clear are shuffled, not the whole corpus."""
+    name = F.xxhash64(F.col("doc_id").cast("string"))
+    rejected = rejected.select("doc_id").distinct()
+    wanted = build(rejected, name)
+
+    @F.pandas_udf("boolean")
+    def suspect(hashes: pd.Series) -> pd.Series:
+        return pd.Series(passes(wanted, hashes.to_numpy()))
+
+    doubtful = docs.where(suspect(name)).join(rejected, "doc_id", "left_anti").select(docs.columns)
+    return docs.where(~suspect(name)).union(doubtful)
