@@ -50,17 +50,17 @@ DEFAULT_SCOPE = RunScope()
 MISSING_CATEGORY = "missing_value"
 UNKNOWN_CATEGORY = "unknown_category"
 
-# Runways the airport excludes from model predictions; the guard returns the
-# default for them.  Compared as exact text.
-EXCLUDED_RUNWAYS = ("23", "05", "5", "10L")
+# Runways that an airport excludes from model predictions; the guard returns
+# the default for them.  Compared as exact text.
+EXCLUDED_RUNWAYS = {"KQMH": ("23", "05", "5", "10L")}
 
 CORE_FEATURES = ("arrival_runway_actual", "arrival_stand_actual")
 
 SURFACE_COUNT_COLUMNS = (
     "arr_runway_AMA_count",
     "AMA_gate_count",
-    "dep_stand_AMA_count",
     "dep_AMA_runway_count",
+    "dep_stand_AMA_count",
     "total_flights_on_surface",
 )
 
@@ -84,14 +84,14 @@ class ModelPreset:
     target: str
     features: tuple[str, ...]
     one_hot: tuple[str, ...]
-    learner: str  # "quantile_boost", "gbt", "forest"
+    learner: str  # "quantile_boost", "squared_boost", "spark_gbt" or "forest"
     learner_params: dict = field(default_factory=dict)
     metrics: tuple[str, ...] = ()
     baseline_keys: tuple[str, ...] = ("arrival_runway_actual",)
     baseline_agg: str = "quantile"  # or "mean"
     baseline_quantile: float = 0.2
     core_features: tuple[str, ...] = CORE_FEATURES
-    excluded: dict = field(default_factory=lambda: {"arrival_runway_actual": EXCLUDED_RUNWAYS})
+    excluded: dict = field(default_factory=dict)  # see for_airport
     # Which encoders feed the feature vector besides one-hot columns.
     terminal_from_stand: bool = True
     aircraft_class: bool = False
@@ -100,6 +100,10 @@ class ModelPreset:
     unimpeded_only: bool = False
     audits: AuditThresholds = AuditThresholds()
 
+    def for_airport(self, airport: str) -> "ModelPreset":
+        """The preset with the airport's own excluded runways."""
+        return replace(self, excluded={"arrival_runway_actual": EXCLUDED_RUNWAYS.get(airport, ())})
+
 
 UNIMPEDED_RAMP = ModelPreset(
     name="unimp_ramp_GBR",
@@ -109,8 +113,8 @@ UNIMPEDED_RAMP = ModelPreset(
     features=("arrival_stand_actual", "arrival_runway_actual", "carrier"),
     one_hot=("arrival_runway_actual", "carrier"),
     learner="quantile_boost",
-    learner_params={"n_trees": 1000, "alpha": 0.2, "max_depth": 3, "step_size": 0.1,
-                    "min_leaf_weight": 2, "min_split_weight": 10, "feature_subset": "sqrt", "seed": 0},
+    learner_params={"n_trees": 1000, "rounds": 5, "alpha": 0.2, "max_depth": 3, "step_size": 0.5,
+                    "min_leaf_weight": 20, "feature_subset": "sqrt", "seed": 0},
     metrics=("tilted_loss", "fraction_less_than_actual"),
     baseline_agg="quantile",
     baseline_quantile=0.2,
@@ -123,8 +127,9 @@ UNIMPEDED_AMA = ModelPreset(
     target="actual_arrival_ama_taxi_time",
     features=("arrival_stand_actual", "arrival_runway_actual", "carrier"),
     one_hot=("arrival_runway_actual", "carrier"),
-    learner="gbt",
-    learner_params={"n_trees": 500, "max_depth": 5, "step_size": 0.1, "feature_subset": "0.3", "seed": 0},
+    learner="squared_boost",
+    learner_params={"n_trees": 500, "rounds": 5, "max_depth": 5, "step_size": 0.5, "min_leaf_weight": 2,
+                    "feature_subset": "0.3", "seed": 0},
     metrics=("mean_absolute_error", "mean_absolute_percentage_error", "rmse", "fraction_less_than_actual"),
     baseline_agg="quantile",
     baseline_quantile=0.2,
@@ -161,8 +166,8 @@ IMPEDED_RAMP = ModelPreset(
               "AMA_gate_count", "gate_occupied_at_landing_proxy", "total_flights_on_surface"),
     one_hot=("arrival_runway_actual", "carrier", "arrival_stand_actual"),
     learner="quantile_boost",
-    learner_params={"n_trees": 1000, "alpha": 0.5, "max_depth": 3, "step_size": 0.1,
-                    "min_leaf_weight": 2, "min_split_weight": 10, "feature_subset": "sqrt", "seed": 0},
+    learner_params={"n_trees": 1000, "rounds": 5, "alpha": 0.5, "max_depth": 3, "step_size": 0.5,
+                    "min_leaf_weight": 10, "feature_subset": "sqrt", "seed": 0},
     metrics=("mean_absolute_error", "mean_absolute_percentage_error", "rmse"),
     baseline_agg="mean",
     aircraft_class=True,

@@ -19,9 +19,18 @@ def ts_lit(value: datetime) -> Column:
 
 def seconds_between(start, end) -> Column:
     """Fractional seconds from ``start`` to ``end``; null if either is null.
-    On zone-less timestamps the difference is wall-clock, whatever the
-    session time zone (checked across a daylight-saving change)."""
-    return (F.timestamp_diff("MICROSECOND", col(start), col(end)) / F.lit(1_000_000.0)).cast("double")
+    Zone-less timestamps are subtracted as they are: functions that count
+    units between timestamps would convert them to the session's time zone,
+    where a daylight-saving change moves them."""
+    span = col(end) - col(start)
+    part = lambda unit: F.extract(F.lit(unit), span)
+    whole = part("DAY").cast("long") * 86400 + part("HOUR") * 3600 + part("MINUTE") * 60
+    return (whole + part("SECOND")).cast("double")
+
+
+def hour_start(c) -> Column:
+    """The full hour at or before a zone-less timestamp, zone-less too."""
+    return col(c) - F.make_dt_interval(F.lit(0), F.lit(0), F.minute(col(c)), F.extract(F.lit("SECOND"), col(c)))
 
 
 def floor_seconds_between(start, end) -> Column:

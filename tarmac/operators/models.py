@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import json
 import os
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.regression import (
@@ -30,7 +30,7 @@ from tarmac.functions.aggregates import exact_quantile
 from tarmac.functions.columns import blank
 from tarmac.operators import encoders as en
 from tarmac.operators.baseline import GroupBaseline, GroupBaselineModel
-from tarmac.operators.boosting import BoostedTrees, QuantileBoostModel
+from tarmac.operators.boosting import BoostedForests, BoostedForestsModel
 from tarmac.operators.guard import Guard
 from tarmac.session import work_dir
 
@@ -129,11 +129,12 @@ class TrainedModel:
             "vocab": {k: list(v) for k, v in self.guard.vocab.items()},
             "means": [{"keys": list(m.keys), "output_col": m.output_col} for m in self.means],
             "has_lookup": self.lookup is not None,
+            "excluded": {k: list(v) for k, v in self.guard.excluded.items()},
         }
         spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode("overwrite").text(
             os.path.join(path, "meta"))
         self.encoder.write().overwrite().save(os.path.join(path, "encoder"))
-        if self.learner_kind == "boosted_trees":
+        if self.learner_kind == "boosted_forests":
             self.learner.save(os.path.join(path, "learner"))
         else:
             self.learner.write().overwrite().save(os.path.join(path, "learner"))
@@ -146,11 +147,11 @@ class TrainedModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "TrainedModel":
         meta = json.loads(spark.read.text(os.path.join(path, "meta")).first()[0])
-        preset = PRESETS[meta["preset"]]
+        preset = replace(PRESETS[meta["preset"]], excluded={k: tuple(v) for k, v in meta["excluded"].items()})
         kind = meta["learner_kind"]
         lpath = os.path.join(path, "learner")
-        if kind == "boosted_trees":
-            learner = QuantileBoostModel.load(spark, lpath)
+        if kind == "boosted_forests":
+            learner = BoostedForestsModel.load(spark, lpath)
         elif kind == "gbt":
             learner = GBTRegressionModel.load(lpath)
         else:
@@ -165,18 +166,13 @@ class TrainedModel:
                    lookup, means)
 
 
-def _learner(preset: ModelPreset, numeric_positions: tuple[int, ...]):
+def _learner(preset: ModelPreset):
     p = preset.learner_params
-    if preset.learner == "quantile_boost":
-        return "boosted_trees", BoostedTrees(
-            loss="quantile", alpha=p["alpha"], n_trees=p["n_trees"], max_depth=p["max_depth"],
-            step_size=p["step_size"], min_leaf_weight=p["min_leaf_weight"], min_split_weight=p["min_split_weight"],
-            feature_subset=p["feature_subset"], seed=p["seed"], numeric_positions=numeric_positions,
-            label_col=preset.target)
-    if preset.learner == "gbt":
-        return "boosted_trees", BoostedTrees(
-            loss="squared", n_trees=p["n_trees"], max_depth=p["max_depth"], step_size=p["step_size"],
-            feature_subset=p["feature_subset"], seed=p["seed"], numeric_positions=numeric_positions,
+    if preset.learner in ("quantile_boost", "squared_boost"):
+        return "boosted_forests", BoostedForests(
+            loss=preset.learner.split("_")[0], alpha=p.get("alpha", 0.5), rounds=p["rounds"],
+            trees_per_round=p["n_trees"] // p["rounds"], max_depth=p["max_depth"], step_size=p["step_size"],
+            min_leaf_weight=p["min_leaf_weight"], feature_subset=p["feature_subset"], seed=p["seed"],
             label_col=preset.target)
     if preset.learner == "spark_gbt":
         return "gbt", GBTRegressor(labelCol=preset.target, maxIter=p["n_trees"], maxDepth=p["max_depth"],
@@ -216,8 +212,6 @@ def fit_model(data: DataFrame, preset: ModelPreset, lookup: DataFrame | None = N
     work_dir(data.sparkSession)
     train = data.where(F.col("group") == F.lit("train"))
     means, prepared, encoder = fit_encoders(train, preset, lookup)
-    cats = tuple(feature_col(c) for c in categorical_features(preset))
-    nums = tuple(feature_col(c) for c in numeric_features(preset))
 
     # Training categories of the core one-hot features: one row per category,
     # bounded by the airport's runways and stands.
@@ -237,9 +231,7 @@ def fit_model(data: DataFrame, preset: ModelPreset, lookup: DataFrame | None = N
     # model input over the cluster's cores.
     parallelism = train.sparkSession.sparkContext.defaultParallelism
     encoded = encoder.transform(fit_rows).select("features", preset.target).repartition(parallelism)
-    n_onehot = sum(len(m.labels) for m in encoder.stages[:len(cats)])
-    numeric_positions = tuple(range(n_onehot, n_onehot + len(nums)))
-    kind, learner = _learner(preset, numeric_positions)
+    kind, learner = _learner(preset)
     fitted = learner.fit(encoded)
     baseline = GroupBaseline(tuple(preset.baseline_keys), preset.target, preset.baseline_agg,
                              preset.baseline_quantile).fit(train)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.config import DEFAULT_SCOPE, SURFACE_COUNT_COLUMNS, RunScope
+from tarmac.functions.columns import hour_start
 from tarmac.operators import clean as cl
 from tarmac.operators import extract as ex
 from tarmac.operators import traffic as tr
@@ -141,9 +142,9 @@ def split_by_time(spark: SparkSession, data_dir: str, scope: RunScope = DEFAULT_
 def clean_flights(spark: SparkSession, data_dir: str, scope: RunScope = DEFAULT_SCOPE,
                   write: bool = True) -> DataFrame:
     """The clean flight table, one row per flight of the run; written to
-    the shared folder."""
-    df = clean_rows(spark, data_dir, scope).select(*CLEAN_COLUMNS)
-    return materialize(df, "clean_flights") if write else df
+    the shared folder with all columns of the chain."""
+    df = clean_rows(spark, data_dir, scope)
+    return (materialize(df, "clean_flights") if write else df).select(*CLEAN_COLUMNS)
 
 
 def unimpeded_ramp_rows(spark: SparkSession, data_dir: str, scope: RunScope) -> DataFrame:
@@ -323,10 +324,10 @@ def airport_hourly_movements(spark: SparkSession, data_dir: str, scope: RunScope
     rows = repaired_rows(spark, data_dir, scope)
     moves = rows.select(F.explode(F.array(
         F.when(F.col("isarrival") & F.col("arrival_runway_actual_time").isNotNull(),
-               F.struct(F.date_trunc("hour", "arrival_runway_actual_time").alias("hour"),
+               F.struct(hour_start("arrival_runway_actual_time").alias("hour"),
                         F.lit(1).alias("a"), F.lit(0).alias("d"))),
         F.when(F.col("isdeparture") & F.col("departure_runway_actual_time").isNotNull(),
-               F.struct(F.date_trunc("hour", "departure_runway_actual_time").alias("hour"),
+               F.struct(hour_start("departure_runway_actual_time").alias("hour"),
                         F.lit(0).alias("a"), F.lit(1).alias("d"))))).alias("m")).where(F.col("m").isNotNull())
     out = moves.groupBy(F.col("m.hour").alias("hour")).agg(F.sum("m.a").cast("long").alias("arrivals"),
                                                           F.sum("m.d").cast("long").alias("departures"))

@@ -39,7 +39,7 @@ from tarmac.operators.guard import Guard
 from tarmac.operators.models import TrainedModel, default_value, encode, fit_model
 from tarmac.plans import datasets as ds
 from tarmac.session import materialize, work_dir
-from tarmac.sources.readers import read_source
+from tarmac.sources.readers import path_exists, read_source
 
 log = logging.getLogger("tarmac.modeling")
 
@@ -112,8 +112,8 @@ def _guard_from_baseline(data: DataFrame, preset: ModelPreset) -> Guard:
     train = data.where(F.col("group") == "train")
     runways = tuple(sorted(r[0] for r in train.where(F.col("arrival_runway_actual").isNotNull())
                            .select("arrival_runway_actual").distinct().collect()))
-    return Guard(tuple(preset.core_features), dict(preset.excluded), {"arrival_runway_actual": runways},
-                 default_value(train, preset))
+    return Guard(tuple(preset.core_features), dict(preset.excluded),
+                 {"arrival_runway_actual": runways}, default_value(train, preset))
 
 
 def guarded_baseline_rows(data: DataFrame, preset: ModelPreset, baseline_preset: ModelPreset | None = None
@@ -127,7 +127,7 @@ def guarded_baseline_rows(data: DataFrame, preset: ModelPreset, baseline_preset:
 def guarded_baseline(spark: SparkSession, data_dir: str, scope: RunScope = DEFAULT_SCOPE) -> DataFrame:
     """Guard and rounding applied to the runway baseline of the ramp model."""
     data = ds.unimpeded_ramp_dataset(spark, data_dir, scope)
-    return guarded_baseline_rows(data, UNIMPEDED_RAMP).select(
+    return guarded_baseline_rows(data, UNIMPEDED_RAMP.for_airport(scope.airport)).select(
         "gufi", "group", "predicted_baseline", "predicted_unimp_ramp_GBR", "missing_core_features", "guarded")
 
 
@@ -145,7 +145,7 @@ def tolerance_curve(spark: SparkSession, data_dir: str, scope: RunScope = DEFAUL
 
 
 def _ramp_scored(spark, data_dir, scope):
-    return guarded_baseline_rows(ds.unimpeded_ramp_dataset(spark, data_dir, scope), UNIMPEDED_RAMP)
+    return guarded_baseline_rows(ds.unimpeded_ramp_dataset(spark, data_dir, scope), UNIMPEDED_RAMP.for_airport(scope.airport))
 
 
 def performance_report(spark: SparkSession, data_dir: str, scope: RunScope = DEFAULT_SCOPE) -> DataFrame:
@@ -162,7 +162,7 @@ def second_truth_report(spark: SparkSession, data_dir: str, scope: RunScope = DE
 
 def _ama_scored(spark, data_dir, scope):
     data = ds.unimpeded_ama_dataset(spark, data_dir, scope)
-    return guarded_baseline_rows(data, UNIMPEDED_AMA)
+    return guarded_baseline_rows(data, UNIMPEDED_AMA.for_airport(scope.airport))
 
 
 def unimpeded_ama_report(spark: SparkSession, data_dir: str, scope: RunScope = DEFAULT_SCOPE) -> DataFrame:
@@ -251,6 +251,23 @@ def run_log_path(spark: SparkSession) -> str:
     return os.path.join(work_dir(spark), "run_log")
 
 
+def registry_path(spark: SparkSession) -> str:
+    """Table of the runs whose models are in the store."""
+    return os.path.join(work_dir(spark), "model_registry")
+
+
+def register_run(spark: SparkSession, run_id: str, registered_model: str) -> None:
+    """Record a stored model under the next version number of its name."""
+    path, version = registry_path(spark), 1
+    if path_exists(spark, path):
+        own = spark.read.parquet(path).where(F.col("registered_model") == registered_model)
+        version += own.agg(F.max("model_version")).first()[0] or 0
+    now = datetime.now(timezone.utc).replace(tzinfo=None)
+    spark.createDataFrame([(run_id, registered_model, version, now)],
+                          "run_id string, registered_model string, model_version long, start_time timestamp_ntz"
+                          ).write.mode("append").parquet(path)
+
+
 def trained(spark: SparkSession, data_dir: str, preset: ModelPreset, scope: RunScope = DEFAULT_SCOPE
             ) -> tuple[TrainedModel, str, str]:
     """Fit (once per session and inputs) and store a model; returns the
@@ -258,10 +275,11 @@ def trained(spark: SparkSession, data_dir: str, preset: ModelPreset, scope: RunS
     key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), preset.name, scope)
     if key not in _TRAINED:
         data = model_input(spark, data_dir, preset, scope)
-        model = fit_model(data, preset, _lookup(spark, data_dir, preset))
+        model = fit_model(data, preset.for_airport(scope.airport), _lookup(spark, data_dir, preset))
         run_id = uuid.uuid4().hex
         path = os.path.join(model_store(spark), run_id)
         model.save(path)
+        register_run(spark, run_id, f"{preset.registry_name}_{scope.airport}")
         _TRAINED[key] = (model, path, run_id)
     return _TRAINED[key]
 
@@ -285,7 +303,8 @@ def report_for(preset: ModelPreset, scored: DataFrame) -> DataFrame:
 def append_run_log(spark: SparkSession, metrics: DataFrame, run_id: str, preset: ModelPreset,
                    scope: RunScope, extra: dict | None = None) -> DataFrame:
     """Append metric rows with run id, model, airport and parameters to the
-    run log table; a rerun with the same run id replaces its rows."""
+    run log table; a rerun with the same run id replaces its rows, and those
+    of other runs stay.  Returns the run's rows as stored."""
     params = {"n_trees": str(preset.learner_params.get("n_trees")), "test_size": str(scope.test_size),
               "seed": str(scope.seed), **(extra or {})}
     rows = metrics.select(
@@ -294,8 +313,9 @@ def append_run_log(spark: SparkSession, metrics: DataFrame, run_id: str, preset:
         F.create_map(*[x for k, v in params.items() for x in (F.lit(k), F.lit(v))]).alias("params"),
         F.lit(f"{preset.registry_name}_{scope.airport}").alias("registered_model"),
         F.current_timestamp().cast("timestamp_ntz").alias("logged_at"))
-    rows.write.mode("overwrite").partitionBy("run_id").parquet(run_log_path(spark))
-    return rows
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(
+        run_log_path(spark))
+    return spark.read.parquet(os.path.join(run_log_path(spark), f"run_id={run_id}"))
 
 
 def sample_rows(data: DataFrame, preset: ModelPreset, size: int = 10, groups=("train", "test"),
@@ -324,15 +344,14 @@ def train_and_report(spark: SparkSession, data_dir: str, preset: ModelPreset,
     data = model_input(spark, data_dir, preset, scope)
     scored = materialize(model.score(data), f"scored_{preset.name}")
     metrics = report_for(preset, scored)
-    append_run_log(spark, metrics, run_id, preset, scope)
+    logged = append_run_log(spark, metrics, run_id, preset, scope)
     audits = au.audit_prediction_table(scored, model.prediction_col, preset.audits).withColumn(
         "audit", F.lit("prediction_table"))
     probes = au.audit_perturbations(model, data).withColumn("ok", F.col("passed") == F.col("total")).withColumn(
         "audit", F.lit("perturbations"))
     audits.unionByName(probes).write.mode("overwrite").parquet(os.path.join(path, "audits"))
     write_sample(data, preset, path)
-    return spark.read.parquet(os.path.join(run_log_path(spark), f"run_id={run_id}")).select(
-        "metric_key", "metric_value")
+    return logged.select("metric_key", "metric_value")
 
 
 def train_unimpeded_ramp(spark: SparkSession, data_dir: str, scope: RunScope = DEFAULT_SCOPE) -> DataFrame:
@@ -478,8 +497,7 @@ def run_metrics_long(spark: SparkSession, data_dir: str, scope: RunScope = DEFAU
                      run_id: str = "run-0001") -> DataFrame:
     """Metric report rows as run-log rows, appended (replacing the same run)."""
     metrics = performance_report(spark, data_dir, scope).unionByName(second_truth_report(spark, data_dir, scope))
-    append_run_log(spark, metrics, run_id, UNIMPEDED_RAMP, scope)
-    return spark.read.parquet(os.path.join(run_log_path(spark), f"run_id={run_id}")).select(
+    return append_run_log(spark, metrics, run_id, UNIMPEDED_RAMP, scope).select(
         F.lit(run_id).alias("run_id"), "model", "airport", "metric_key", "metric_value")
 
 
@@ -489,28 +507,27 @@ VALIDATION_END = datetime(2026, 3, 29)
 
 def validate_stored_model(spark: SparkSession, data_dir: str, model_name: str = "unimpeded_taxi_in_ramp",
                           scope: RunScope = DEFAULT_SCOPE, explicit_run: str | None = None) -> DataFrame:
-    """Score the validation period with the stored model chosen by the run
-    selection (registering the trained model's run first), every landed
-    flight as test, and report that model's metrics."""
+    """Load a stored model, chosen by the run selection among the runs in the
+    model store, score the validation period with it, every landed flight as
+    test, and report its metrics.  Nothing is fitted; without a stored model
+    the job fails."""
     preset = PRESETS_BY_REGISTRY[model_name]
-    model, path, run_id = trained(spark, data_dir, preset, scope)
-    given = read_source(spark, data_dir, "run_log", keep_nan=True).select(
-        "run_id", "registered_model", "model_version", "start_time")
-    top = given.where(F.col("registered_model") == f"{model_name}_{scope.airport}").agg(
-        F.max("model_version")).first()[0] or 0
-    now = datetime.now(timezone.utc).replace(tzinfo=None)
-    ours = spark.createDataFrame([(run_id, f"{model_name}_{scope.airport}", int(top) + 1, now)],
-                                 "run_id string, registered_model string, model_version long, "
-                                 "start_time timestamp_ntz")
-    chosen = select_runs(given.unionByName(ours), scope.airport, (model_name,),
-                         {model_name: explicit_run} if explicit_run else None).first()
-    chosen_path = os.path.join(model_store(spark), chosen["run_id"])
-    stored = TrainedModel.load(spark, chosen_path) if chosen["run_id"] != run_id else TrainedModel.load(spark, path)
+    registry = registry_path(spark)
+    chosen = None
+    if path_exists(spark, registry):
+        chosen = select_runs(spark.read.parquet(registry), scope.airport, (model_name,), {model_name: explicit_run}).first()
+    if chosen is None:
+        raise LookupError(f"no stored model of {model_name} for {scope.airport} in {model_store(spark)}: train one first")
+    stored = TrainedModel.load(spark, os.path.join(model_store(spark), chosen["run_id"]))
     vscope = replace(scope.with_range(VALIDATION_START, VALIDATION_END), cutoff=VALIDATION_START)
-    data = model_input(spark, data_dir, preset, vscope)
-    # Every flight landing in the validation range is test; only test keys
-    # are reported.
-    metrics = report_for(preset, stored.score(data)).where(F.col("metric_key").endswith("_test"))
-    append_run_log(spark, metrics, f"validate-{chosen['run_id']}", preset, vscope,
-                   {"validated_run_id": chosen["run_id"]})
-    return metrics
+    scored = stored.score(model_input(spark, data_dir, preset, vscope))
+    metrics = report_for(preset, scored).where(F.col("metric_key").endswith("_test"))
+    return append_run_log(spark, metrics, f"validate-{chosen['run_id']}", preset, vscope,
+                          {"validated_run_id": chosen["run_id"]}).select("metric_key", "metric_value")
+
+
+def train_then_validate(spark: SparkSession, data_dir: str, scope: RunScope = DEFAULT_SCOPE) -> DataFrame:
+    """Train and store the unimpeded ramp model, unless this session has, and
+    validate the stored model on the later period."""
+    _, _, run_id = trained(spark, data_dir, UNIMPEDED_RAMP, scope)
+    return validate_stored_model(spark, data_dir, UNIMPEDED_RAMP.registry_name, scope, run_id)

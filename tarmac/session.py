@@ -8,6 +8,7 @@ test) do we create a fresh private folder and register it.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -79,6 +80,13 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def lasting_dir(spark: SparkSession, name: str, *inputs: object) -> str:
+    """The folder under the working folder that every run of a job over the
+    same inputs shares, so that a later run finds what an earlier one stored."""
+    digest = hashlib.sha256("|".join(map(str, inputs)).encode()).hexdigest()[:12]
+    return f"{work_dir(spark)}/{name}/{digest}"
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Reliable checkpoint into the shared folder: survives executor loss
     and bounds the plan of iterative jobs."""

@@ -5,7 +5,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from oracle_check import assert_same_rows, duck_rows
-from tarmac.operators.boosting import BoostedTrees, DistributedQuantileBoost
+from tarmac.config import RunScope
+from tarmac.operators.boosting import BoostedForests
 from tarmac.plans import modeling
 
 
@@ -18,35 +19,20 @@ def _rows(spark):
 
 def test_quantile_boosting_recovers_group_quantiles(spark):
     df = _rows(spark)
-    model = BoostedTrees(loss="quantile", alpha=0.2, n_trees=300, max_depth=2, step_size=0.3,
-                         min_leaf_weight=1, min_split_weight=2, label_col="y").fit(df)
+    model = BoostedForests(loss="quantile", alpha=0.2, rounds=12, trees_per_round=4, max_depth=2, step_size=0.6, label_col="y").fit(df)
     got = {r.a: r.prediction for r in model.transform(df).select("a", "prediction").distinct().collect()}
     assert abs(got[1.0] - 20.8) < 3 and abs(got[0.0] - 220.0) < 3
     below = model.transform(df).agg(F.avg((F.col("prediction") < F.col("y")).cast("double"))).first()[0]
     assert abs(below - 0.8) < 0.03
 
 
-def test_squared_boosting_recovers_group_means(spark):
-    df = _rows(spark)
-    model = BoostedTrees(loss="squared", n_trees=200, max_depth=2, step_size=0.3, min_leaf_weight=1,
-                         min_split_weight=2, label_col="y").fit(df)
-    got = {r.a: r.prediction for r in model.transform(df).select("a", "prediction").distinct().collect()}
-    assert abs(got[1.0] - 50.5) < 0.5 and abs(got[0.0] - 250.0) < 0.5
-
-
-def test_distributed_booster_agrees_in_calibration(spark):
-    df = _rows(spark)
-    model = DistributedQuantileBoost(alpha=0.2, n_trees=15, max_depth=2, step_size=0.5, label_col="y",
-                                     checkpoint_every=5).fit(df)
-    below = model.transform(df).agg(F.avg((F.col("prediction") < F.col("y")).cast("double"))).first()[0]
-    assert 0.7 < below < 0.9
-
-
-def test_summary_bound_falls_back_to_distributed(spark):
-    df = _rows(spark)
-    model = BoostedTrees(loss="quantile", alpha=0.5, n_trees=3, max_depth=1, step_size=0.5, label_col="y",
-                         max_summary_points=1).fit(df)
-    assert len(model.trees) == 3
+def test_squared_boosting_splits_numeric_features(spark):
+    # Made-up rows: the target steps up with a numeric feature; one row has no target.
+    data = [(1.0, float(x), 10.0 if x < 50 else 100.0) for x in range(100)] + [(1.0, 7.0, None)]
+    df = VectorAssembler(inputCols=["a", "n"], outputCol="features").transform(spark.createDataFrame(data, "a double, n double, y double"))
+    model = BoostedForests(loss="squared", rounds=8, trees_per_round=3, max_depth=1, step_size=0.7, label_col="y").fit(df)
+    got = {r.n: r.prediction for r in model.transform(df).collect()}
+    assert abs(got[10.0] - 10.0) < 1.0 and abs(got[90.0] - 100.0) < 1.0
 
 
 def test_guard_reasons(spark):
@@ -101,9 +87,34 @@ def test_impeded_models_beat_baseline(spark, sf_mid):
     assert metrics["mean_absolute_error_test"] <= metrics["baseline_mean_absolute_error_test"] * 1.1
 
 
-def test_validation_reports_test_keys_only(spark, sf_mid):
+def test_validation_loads_and_never_fits(spark, sf_mid, monkeypatch):
+    modeling.trained(spark, sf_mid, modeling.UNIMPEDED_RAMP)
+
+    def fail(*_):
+        raise AssertionError("fitted a model")
+
+    monkeypatch.setattr(modeling, "fit_model", fail)
     rows = modeling.validate_stored_model(spark, sf_mid).collect()
     assert rows and all(r.metric_key.endswith("_test") for r in rows)
+    with pytest.raises(LookupError, match="train one first"):
+        modeling.validate_stored_model(spark, sf_mid, scope=RunScope(airport="KQRV"))
+
+
+def test_run_log_keeps_other_runs(spark):
+    old = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+    # Made-up metrics of two runs, the first of which is logged again.
+    for run, value in (("kept-a", 1.0), ("kept-b", 2.0), ("kept-a", 3.0)):
+        rows = spark.createDataFrame([("rmse_test", value)], "metric_key string, metric_value double")
+        modeling.append_run_log(spark, rows, run, modeling.UNIMPEDED_RAMP, modeling.DEFAULT_SCOPE)
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", old)
+    log = spark.read.parquet(modeling.run_log_path(spark)).where("run_id like 'kept-%'")
+    assert sorted((r.run_id, r.metric_value) for r in log.collect()) == [("kept-a", 3.0), ("kept-b", 2.0)]
+
+
+def test_each_airport_has_its_own_exclusions():
+    assert modeling.UNIMPEDED_RAMP.for_airport("KQMH").excluded == {"arrival_runway_actual": ("23", "05", "5", "10L")}
+    assert modeling.UNIMPEDED_RAMP.for_airport("KQRV").excluded == {"arrival_runway_actual": ()}
 
 
 def test_feature_matrix_has_fixed_width_per_model(spark, sf_mid):
@@ -117,15 +128,3 @@ def test_feature_matrix_has_fixed_width_per_model(spark, sf_mid):
         assert lo == hi and lo > 0
     ramp_rows = modeling.model_input(spark, sf_mid, modeling.UNIMPEDED_RAMP, modeling.DEFAULT_SCOPE).count()
     assert widths["unimp_ramp_GBR"][2] == ramp_rows
-
-
-def test_boosting_splits_numeric_features(spark):
-    # Made-up rows: the target steps up with a numeric feature (0..99) next to
-    # a constant one-hot-like column.
-    data = [(1.0, float(x), 10.0 if x < 50 else 100.0) for x in range(100)]
-    df = VectorAssembler(inputCols=["a", "n"], outputCol="features").transform(
-        spark.createDataFrame(data, "a double, n double, y double"))
-    model = BoostedTrees(loss="squared", n_trees=100, max_depth=1, step_size=0.5, min_leaf_weight=1,
-                         min_split_weight=2, numeric_positions=(1,), label_col="y").fit(df)
-    got = {r.n: r.prediction for r in model.transform(df).collect()}
-    assert abs(got[10.0] - 10.0) < 1.0 and abs(got[90.0] - 100.0) < 1.0
