@@ -8,11 +8,13 @@ segment need never be compared.
 
 * The number of segments follows the size of a set, in bands; a document
   just above a band's edge is indexed in the band below as well.
-* An empty segment would bring unrelated documents together.  It costs too
-  much to be an index key, so its share of the allowance goes to the next
-  segment, which is indexed with all its one-deletion neighbours instead.
+* Somewhere on the ring of segments, similar sets agree in a segment and
+  differ in fewer shingles than segments over any stretch that starts there.
+  A segment of fewer than two shingles would bring unrelated documents
+  together, so it is indexed along with all one-deletion neighbours of the
+  next one.  Documents with a common key are then compared over 16 segments.
 * Documents with equal sets are joined first; one of them stands for all.
-* Documents that share a segment form clusters.  Each is compared exactly,
+* Documents that pass form clusters.  Each is compared exactly,
   as a matrix product over its members' shingles; large clusters are cut
   into blocks and every pair of blocks is a task of bounded size.
 """
@@ -23,6 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +36,10 @@ from tarmac.session import materialize
 BAND_RATIO = 1.4
 BLOCK_SHINGLES = 1_000_000
 """Shingles of the documents that one task compares with each other."""
+RING = 16
+"""Segments in a row that are compared, as 256 bits, before whole sets are."""
+INDEX_ROWS = 500_000
+"""Index rows that one task compares, on average."""
 
 
 def allowance(size: int, percent: int) -> int:
@@ -49,29 +56,43 @@ def _bands(percent: int, largest: int) -> list[int]:
     return tops
 
 
-def segment_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Index keys of one sorted, non-empty set of shingle hashes."""
+def segment_keys(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Index of one sorted, non-empty set of shingle hashes: keys, for each
+    the bits of the ring of segments that starts there, and in how many bits
+    a similar set's ring may differ."""
     size = len(shingles)
     tops = _bands(percent, size)
-    band = len(tops) - 1
-    keys = []
     mixed = text.mix(shingles + np.uint64(percent))
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mixed)))
-    for number in range(band, -1, -1):
+    bits = np.zeros((size + 1, 4), np.uint64)
+    bits[np.arange(1, size + 1), (mixed >> np.uint64(62)).astype(np.int64)] = np.uint64(1) << (mixed >> np.uint64(56) & np.uint64(63))
+    bits = np.bitwise_xor.accumulate(bits, axis=0)
+    keys, rings, limits = [], [], []
+    for number in range(len(tops) - 1, -1, -1):
         if size * percent > 100 * tops[number]:
             break
         count = allowance(tops[number], percent) + 1
         edges = np.searchsorted(shingles, _edges(count))
-        content = sums[edges[1:]] - sums[edges[:-1]]
+        edges[-1] = size
+        content, sizes = sums[edges[1:]] - sums[edges[:-1]], np.diff(edges)
         salt = text.mix(np.arange(count, dtype=np.uint64) + np.uint64((number + 1) << 32))
-        full = np.diff(edges) > 0
-        keys.append(text.mix(content[full] + salt[full]))
-        for empty in np.flatnonzero(~full):
-            following = (empty + 1) % count
-            inside = mixed[edges[following] : edges[following + 1]]
-            near = np.append(content[following] - inside, content[following])
-            keys.append(text.mix(near + ~salt[empty : empty + 1]))
-    return np.unique(np.concatenate(keys))
+        weak = np.flatnonzero(sizes < 2) if count > 1 else np.zeros(0, np.int64)
+        strong = np.flatnonzero(sizes >= 2) if count > 1 else np.zeros(1, np.int64)
+        following = (weak + 1) % count
+        owner = np.repeat(np.arange(len(weak)), sizes[following])
+        place = np.arange(len(owner)) - np.repeat(np.cumsum(sizes[following]) - sizes[following], sizes[following])
+        without_one = content[following][owner] - mixed[edges[following][owner] + place]
+        near = text.mix(np.concatenate((content[following], without_one)) + np.uint64(1))
+        start = np.concatenate((weak, weak[owner]))
+        keys += [text.mix(content[strong] + salt[strong]), text.mix(near + content[start] + ~salt[start])]
+        start = np.concatenate((strong, start))
+        length = min(RING, count)
+        stop = start + length
+        wrapped = bits[-1] ^ bits[edges[np.maximum(stop - count, 0)]]
+        rings.append(bits[edges[start]] ^ np.where((stop > count)[:, None], wrapped, bits[edges[np.minimum(stop, count)]]))
+        limits.append(np.full(len(start), length - 1))
+    keys, first = np.unique(np.concatenate(keys), return_index=True)
+    return keys, np.concatenate(rings)[first], np.concatenate(limits)[first]
 
 
 _known_edges: dict[int, np.ndarray] = {}
@@ -121,23 +142,66 @@ def _sketches(docs: DataFrame, width: int) -> DataFrame:
     return docs.mapInArrow(sketch, "doc_id long, n_shingles long, print long")
 
 
-def _index(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Index keys of the documents' sets.  Of equal sets in a batch only that
-    with the smallest ``doc_id`` is indexed, so that copies don't pile up."""
+def _index(docs: DataFrame, width: int, percent: int, wanted: Broadcast, shared: Broadcast | None = None) -> DataFrame:
+    """Index keys of the documents in the bitmap ``wanted``; with a bitmap of
+    shared keys only those keys, with their rings."""
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column("doc_id").to_pylist()
-            first = {}
-            for row, own in shingle_sets(batch.column("text"), width):
-                name = (len(own), _fingerprint(own))
-                if len(own) and (name not in first or ids[row] < first[name][0]):
-                    first[name] = (ids[row], segment_keys(own, percent).view(np.int64))
-            kinds = (pa.int64(), pa.list_(pa.int64()))
-            columns = zip(*first.values(), strict=True) if first else ([], [])
-            yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, kinds, strict=True)], ["doc_id", "keys"])
-
-    return docs.where("doc_id is not null").mapInArrow(index, "doc_id long, keys array<long>")
+            ids = batch.column("doc_id").to_numpy()
+            mask = sieve.passes(wanted, batch.column("hash").to_numpy())
+            found = []
+            for row, own in shingle_sets(batch.column("text"), width, mask):
+                if len(own):
+                    keys, rings, limits = segment_keys(own, percent)
+                    if shared is not None:
+                        kept = sieve.passes(shared, keys)
+                        keys, rings, limits = keys[kept], rings[kept], limits[kept]
+                    found.append((keys.view(np.int64), np.full(len(keys), ids[row]), limits, rings.view(np.int64)) if shared else (keys.view(np.int64),))
+                if len(found) >= 1000:
+                    yield _index_batch(found)
+                    found = []
+            if found:
+                yield _index_batch(found)
+
+    return docs.mapInArrow(index, "key long" if shared is None else INDEX_COLUMNS)
+
+
+INDEX_COLUMNS = "key long, doc_id long, limit long, ring0 long, ring1 long, ring2 long, ring3 long"
+
+
+def _index_batch(found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+    columns = [np.concatenate(parts) for parts in zip(*found, strict=True)]
+    if len(columns) > 1:
+        columns[3:] = columns[3].T.copy()
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], [c.split()[0] for c in INDEX_COLUMNS.split(", ")][: len(columns)])
+
+
+def _chains(table: pa.Table) -> pa.Table:
+    """Of documents with a common key, connect those whose rings are close,
+    directly or through others, by as few edges as possible."""
+    keys, ids, limits = (table[c].to_numpy() for c in ("key", "doc_id", "limit"))
+    rings = np.stack([table[f"ring{k}"].to_numpy() for k in range(4)], axis=1).view(np.uint64)
+    order = np.argsort(keys, kind="stable")
+    cuts = np.flatnonzero(np.concatenate(([True], np.diff(keys[order]) != 0, [True])))
+    sizes = np.diff(cuts)
+    first, second = order[cuts[:-1][sizes == 2]], order[cuts[:-1][sizes == 2] + 1]
+    close = np.bitwise_count(rings[first] ^ rings[second]).sum(axis=1) <= limits[first]
+    edges = [(ids[first[close]], ids[second[close]])]
+    for low, high in zip(cuts[:-1][sizes > 2].tolist(), cuts[1:][sizes > 2].tolist(), strict=True):
+        rest, reached = order[low:high], []
+        while len(rest):
+            if not reached:
+                reached, rest = [rest[0]], rest[1:]
+            one = reached.pop()
+            close = np.bitwise_count(rings[rest] ^ rings[one]).sum(axis=1) <= limits[one]
+            if close.any():
+                edges.append((np.full(int(close.sum()), ids[one]), ids[rest[close]]))
+                reached.extend(rest[close])
+                rest = rest[~close]
+    a, b = (np.concatenate(c) for c in zip(*edges, strict=True))
+    pairs = np.unique(np.stack((a, b), axis=1), axis=0)
+    return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
 
 def _compare(table: pa.Table, percent: int) -> pa.Table:
@@ -204,10 +268,15 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     copied = equal.where("copies > 1")
     members = filled.select("doc_id", "print", "n_shingles").join(copied, ["print", "n_shingles"])
     members = materialize(members.select("doc_id", "first", "copies").distinct(), "equal-members")
-    keyed = _index(docs, width, percent).select("doc_id", F.explode("keys").alias("key"))
-    hubs = keyed.withColumn("hub", F.expr("min(doc_id) over (partition by key)")).where("doc_id <> hub")
-    hubs = hubs.join(members.where("doc_id <> first").select("doc_id").distinct(), "doc_id", "left_anti")
-    clusters = materialize(components(hubs.select(F.col("doc_id").alias("a"), F.col("hub").alias("b"))), "clusters")
+    hashed = docs.where("doc_id is not null").withColumn("hash", F.xxhash64("doc_id"))
+    distinct = sieve.build(equal, F.xxhash64("first"))
+    shared = _index(hashed, width, percent, distinct).groupBy("key").count().where("count > 1")
+    shared = materialize(shared, "shared-keys")
+    bins = 1 + (shared.agg(F.sum("count")).first()[0] or 0) // INDEX_ROWS
+    entries = _index(hashed, width, percent, distinct, sieve.build(shared, F.col("key")))
+    close = entries.groupBy(F.pmod(F.xxhash64("key"), F.lit(bins))).applyInArrow(_chains, "a long, b long")
+    clusters = materialize(components(close), "clusters")
+    clusters = clusters.join(members.where("doc_id <> first").select(F.col("doc_id").alias("node")).distinct(), "node", "left_anti")
 
     # Cut clusters into tasks of bounded size.
     sizes = filled.groupBy("doc_id").agg(F.max("n_shingles").alias("size"))
@@ -228,7 +297,6 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     )
 
     wanted = sieve.build(clusters, F.xxhash64("node"))
-    hashed = docs.withColumn("hash", F.xxhash64("doc_id"))
 
     def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
