@@ -69,7 +69,6 @@ def work_dir(spark: SparkSession) -> str:
             path = tempfile.mkdtemp(prefix="tarmac-work-")
         else:
             raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
-        spark.conf.set("spark.checkpoint.dir", path)
     if not context.getCheckpointDir():
         context.setCheckpointDir(path)
     return path.rstrip("/")
