@@ -1,6 +1,6 @@
 """A bitmap of hashes that tasks use to drop values nobody will ask for.
 
-Its size is fixed, whatever the number of hashes, so it may be broadcast.
+Its size has a fixed bound, whatever the number of hashes, so it may be broadcast.
 When it fills up, more values pass and the exact join that follows does more
 of the work; the result stays the same.
 """
@@ -14,7 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BITS = 27
-"""log2 of the number of bits: 16 MB."""
+"""log2 of the largest number of bits: 16 MB."""
+SPARSE = 256
+"""A bitmap with fewer than one in so many bits set is folded to half its size."""
 
 
 def build(hashes: DataFrame, column: Column, bits: int = BITS) -> Broadcast:
@@ -29,7 +31,10 @@ def build(hashes: DataFrame, column: Column, bits: int = BITS) -> Broadcast:
     for row in parts.toLocalIterator():
         if row["part"] is not None:
             table[row["part"] - 1] = np.frombuffer(row["bitmap"], np.uint8)
-    return hashes.sparkSession.sparkContext.broadcast(table.reshape(-1))
+    table = table.reshape(-1)
+    while len(table) > 4096 and SPARSE * int(np.bitwise_count(table).sum(dtype=np.int64)) < 8 * len(table):
+        table = table[: len(table) // 2] | table[len(table) // 2 :]
+    return hashes.sparkSession.sparkContext.broadcast(table)
 
 
 def passes(sieve: Broadcast, hashes: np.ndarray) -> np.ndarray:
