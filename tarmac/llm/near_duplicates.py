@@ -38,7 +38,7 @@ BLOCK_SHINGLES = 1_000_000
 """Shingles of the documents that one task compares with each other."""
 RING = 16
 """Segments in a row that are compared, as 256 bits, before whole sets are."""
-INDEX_ROWS = 500_000
+INDEX_ROWS = 50_000
 """Index rows that one task compares, on average."""
 
 

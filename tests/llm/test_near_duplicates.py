@@ -60,6 +60,7 @@ def made_up_corpus(seed):
 @pytest.mark.parametrize(("width", "percent"), [(3, 90), (5, 80), (1, 50)])
 def test_equals_comparison_of_all_pairs(spark, width, percent, monkeypatch):
     monkeypatch.setattr("tarmac.llm.near_duplicates.BLOCK_SHINGLES", 700)
+    monkeypatch.setattr("tarmac.llm.near_duplicates.INDEX_ROWS", 100)
     rows = made_up_corpus(width)
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
     found = {tuple(row) for row in near_duplicate_groups(docs, width, percent).collect()}
