@@ -117,9 +117,10 @@ def _shared_windows(docs: DataFrame, width: int) -> DataFrame:
             found, owner = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
             ids = batch.column("doc_id").to_numpy()
             for block, _, bounds, at, own in _windows(batch, width):
-                new = np.concatenate(([True], own[1:] != own[:-1]))
+                row = np.searchsorted(bounds, at, "right") - 1
+                new = np.concatenate(([True], (own[1:] != own[:-1]) | (row[1:] != row[:-1])))
                 found.append(own[new])
-                owner.append(ids[block.first + np.searchsorted(bounds, at[new], "right") - 1])
+                owner.append(ids[block.first + row[new]])
             names, docs_of = np.concatenate(found), np.concatenate(owner)
             order = np.argsort(names)
             names, docs_of = names[order], docs_of[order]

@@ -45,6 +45,16 @@ def test_equals_search_over_all_windows(spark):
         assert {tuple(row) for row in remove_repeated_passages(docs, width).collect()} == expected(rows, width)
 
 
+def test_neighbouring_rows_share_a_passage(spark):
+    passage, other = " ".join(map(str, range(13))), " ".join(map(str, range(20, 50)))
+    for texts in ([passage, passage], [f"{other} {passage}", f"{passage} {other[::-1]}"]):
+        rows = list(enumerate(texts))
+        docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+        found = {tuple(row) for row in remove_repeated_passages(docs).collect()}
+        assert found == expected(rows, 13)
+        assert sum(row[2] for row in found) == 13
+
+
 def test_odd_tables(spark):
     assert remove_repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
     text = " ".join(map(str, range(20)))
