@@ -3,13 +3,16 @@
 The tokenizer first splits text into words, numbers, punctuation and white
 space, and no token crosses such a border.  Where ASCII characters make a
 border certain, a text may be cut and its pieces encoded apart, with the same
-ids: before a single space, and between letters, digits and punctuation.  Words
-repeat, so a worker encodes each distinct piece once and looks up the others.
+ids: before a single space, and between letters, digits and punctuation.  A
+token that the vocabulary adds to the model's own, such as an end mark, is found
+before anything else, so each occurrence is a piece of its own.  Words repeat,
+so a worker encodes each distinct piece once and looks up the others.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from functools import lru_cache
 from itertools import chain
 
@@ -44,7 +47,8 @@ class Encoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        added = [token.content.encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.added = re.compile(b"|".join(map(re.escape, sorted(added, key=len, reverse=True)))) if added else None
         self._forget()
 
     def _forget(self) -> None:
@@ -63,6 +67,18 @@ class Encoder:
         order = np.argsort(hashes, kind="stable")
         self.hashes, self.places = hashes[order], places[order]
 
+    def _added_tokens(self, block: text.Block) -> list[tuple[int, int]]:
+        """Start and end byte of every added token in a block's documents."""
+        whole = block.data.tobytes()
+        if self.added is None or not self.added.search(whole):
+            return []
+        borders = block.offsets.tolist()
+        return [
+            (low + found.start(), low + found.end())
+            for low, high in zip(borders[:-1], borders[1:], strict=True)
+            for found in self.added.finditer(whole[low:high])
+        ]
+
     def encode(self, block: text.Block) -> tuple[np.ndarray, np.ndarray]:
         """Ids of a block's documents end to end, and each document's borders in them."""
         data = block.data
@@ -73,6 +89,9 @@ class Encoder:
         cut[1:-2] = (data[1:-1] == 0x20) & solid[:-2] & solid[2:]
         before, after = _KIND[data[:-1]], _KIND[data[1:]]
         cut[1:-1] |= (before != after) & (before > 0) & (after > 0) & (data[:-1] != 0x27)
+        for start, end in self._added_tokens(block):
+            cut[start + 1 : end] = False
+            cut[[start, end]] = True
         cut[block.offsets] = True
         edges = np.flatnonzero(cut)
         starts, ends = edges[:-1], edges[1:]

@@ -4,11 +4,12 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from tarmac.llm.packing import pack_documents
 from tarmac.llm.token_counts import count_section_tokens
-from tarmac.llm.tokens import vocabulary_path
+from tarmac.llm.tokens import token_ids, vocabulary_path
 
 
 def made_up_texts():
@@ -20,10 +21,16 @@ def made_up_texts():
 
 def encoded(texts):
     tokenizer = Tokenizer.from_file(vocabulary_path())
-    tokenizer.encode_special_tokens = True
     return [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
 
 
+def test_an_end_mark_in_a_text_is_one_token():
+    texts = ["a <|endoftext|> b", "x<|endoftext|><|endoftext|>", "<|endof", "text|> <|endoftext |>"]
+    (_, ids, bounds), = token_ids(pa.array(texts), vocabulary_path())
+    assert [ids[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:], strict=True)] == encoded(texts)
+    assert bounds[1] == 4 and (ids == 50256).sum() == 3
+
+
 def test_sequences_hold_every_token_once(spark):
     texts = made_up_texts()
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, ids string").repartition(3)
