@@ -16,7 +16,8 @@ segment need never be compared.
 * Documents with equal sets are joined first; one of them stands for all.
 * Documents that pass form clusters.  Each is compared exactly,
   as a matrix product over its members' shingles; large clusters are cut
-  into blocks and every pair of blocks is a task of bounded size.
+  into blocks and every pair of blocks is a task of bounded size.  So are the
+  documents that share a very common key.
 """
 
 from __future__ import annotations
@@ -36,10 +37,14 @@ from tarmac.session import materialize
 BAND_RATIO = 1.4
 BLOCK_SHINGLES = 1_000_000
 """Shingles of the documents that one task compares with each other."""
+BLOCK_DOCUMENTS = 1000
+"""Documents that one task compares with as many others: it holds a number for every pair."""
 RING = 16
 """Segments in a row that are compared, as 256 bits, before whole sets are."""
 INDEX_ROWS = 50_000
 """Index rows that one task compares, on average."""
+KEY_ROWS = 10_000
+"""Rows of one key above which they are dealt over several tasks."""
 
 
 def allowance(size: int, percent: int) -> int:
@@ -205,12 +210,12 @@ def _chains(table: pa.Table) -> pa.Table:
 
 
 def _compare(table: pa.Table, percent: int) -> pa.Table:
-    """Links among the documents of one task: for each document the smallest
-    row of its group, and how many documents it links with."""
-    clusters = table["cluster"].to_numpy()
-    order = np.argsort(clusters, kind="stable")
+    """Links among the documents of one task: for each document one row that
+    stands for its group, and how many documents it links with."""
+    clusters, sides = table["cluster"].to_numpy(), table["side"].to_numpy()
+    order = np.lexsort((sides, clusters))
     cuts = np.flatnonzero(np.diff(clusters[order], prepend=clusters[order[0]] - 1, append=clusters[order[-1]] + 1))
-    ids, copies, sides, sets = (table[c].to_numpy() for c in ("doc_id", "copies", "side", "set"))
+    ids, copies, sets = (table[c].to_numpy() for c in ("doc_id", "copies", "set"))
     across = table["low"][0] != table["high"][0]
     out = []
     for low, high in zip(cuts[:-1], cuts[1:], strict=True):
@@ -223,28 +228,52 @@ def _compare(table: pa.Table, percent: int) -> pa.Table:
         codes, member = (np.cumsum(uses > 1) - 1)[codes[shared]], member[shared]
         by_code = np.argsort(codes, kind="stable")
         codes, member = codes[by_code], member[by_code]
-        common = np.zeros((len(rows), len(rows)), np.float32)
+        # Two blocks are compared with each other only, one block with itself.
+        border = int((sides[rows] == sides[rows[0]]).sum()) if across else 0
+        first = border if across else len(rows)
+        common = np.zeros((first, len(rows) - border), np.float32)
         step = max(256, 8_000_000 // len(rows))
         for begin in range(0, int(codes[-1]) + 1 if len(codes) else 0, step):
             part = slice(*np.searchsorted(codes, (begin, begin + step)))
             matrix = np.zeros((len(rows), step), np.float32)
             matrix[member[part], codes[part] - begin] = 1
-            common += matrix @ matrix.T
-        linked = common.astype(np.int64) * (100 + percent) >= percent * (sizes[:, None] + sizes[None, :])
-        if across:
-            linked &= sides[rows][:, None] != sides[rows][None, :]
-        np.fill_diagonal(linked, False)
-        links = linked @ copies[rows]
-        np.fill_diagonal(linked, True)
+            common += matrix[:first] @ matrix[border:].T
+        links = np.zeros(len(rows), np.int64)
         label = np.arange(len(rows))
-        while True:
-            lower = np.where(linked, label[None, :], len(rows)).min(axis=1)
-            if (lower == label).all():
-                break
-            label = lower
+        weights = copies[rows]
+        for begin in range(0, first, 256):
+            end = min(begin + 256, first)
+            linked = common[begin:end].astype(np.int64) * (100 + percent) >= percent * (sizes[begin:end, None] + sizes[None, border:])
+            if across:
+                links[border:] += weights[begin:end] @ linked
+            else:
+                linked[np.arange(end - begin), np.arange(begin, end)] = False
+            links[begin:end] += linked @ weights[border:]
+            for one in np.flatnonzero(linked.any(axis=1)).tolist():
+                near = label[border:][linked[one]]
+                if (near != label[begin + one]).any():
+                    joined = np.unique(np.append(near, label[begin + one]))
+                    label[np.isin(label, joined)] = joined[0]
         out.append((ids[rows], ids[rows][label], links))
     a, b, links = (np.concatenate(c) for c in zip(*out, strict=True))
-    return pa.table({"a": a, "b": b, "links": links.astype(np.int64)})
+    return pa.table({"a": a, "b": b, "links": links})
+
+
+def _deal_keys(entries: DataFrame, shared: DataFrame) -> DataFrame:
+    """Index rows with the task that compares them: ``home, low, high``.  The
+    rows of a very common key are cut into parts, and every two parts meet."""
+    bins = 1 + (shared.agg(F.sum("count")).first()[0] or 0) // INDEX_ROWS
+    common = shared.where(F.col("count") > KEY_ROWS).select("key", F.ceil(F.col("count") / KEY_ROWS).alias("parts"))
+    entries = entries.join(materialize(common, "common-keys"), "key", "left")
+    part = F.pmod(F.xxhash64("doc_id"), "parts")
+    others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1), lambda other: other != part)
+    entries = entries.withColumn("other", F.explode(F.when(F.col("parts").isNull(), F.array(F.lit(-1).cast("long"))).otherwise(others)))
+    return entries.select(
+        *(c.split()[0] for c in INDEX_COLUMNS.split(", ")),
+        F.when(F.col("parts").isNull(), F.pmod(F.xxhash64("key"), F.lit(bins))).otherwise(F.col("key")).alias("home"),
+        F.least(part, "other").alias("low"),
+        F.greatest(part, "other").alias("high"),
+    )
 
 
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -272,16 +301,16 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     distinct = sieve.build(equal, F.xxhash64("first"))
     shared = _index(hashed, width, percent, distinct).groupBy("key").count().where("count > 1")
     shared = materialize(shared, "shared-keys")
-    bins = 1 + (shared.agg(F.sum("count")).first()[0] or 0) // INDEX_ROWS
-    entries = _index(hashed, width, percent, distinct, sieve.build(shared, F.col("key")))
-    close = entries.groupBy(F.pmod(F.xxhash64("key"), F.lit(bins))).applyInArrow(_chains, "a long, b long")
+    entries = _deal_keys(_index(hashed, width, percent, distinct, sieve.build(shared, F.col("key"))), shared)
+    close = entries.groupBy("home", "low", "high").applyInArrow(_chains, "a long, b long")
     clusters = materialize(components(close), "clusters")
     clusters = clusters.join(members.where("doc_id <> first").select(F.col("doc_id").alias("node")).distinct(), "node", "left_anti")
 
     # Cut clusters into tasks of bounded size.
     sizes = filled.groupBy("doc_id").agg(F.max("n_shingles").alias("size"))
     sized = clusters.withColumnsRenamed({"node": "doc_id", "component": "cluster"}).join(sizes, "doc_id")
-    totals = sized.groupBy("cluster").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).alias("blocks"), F.sum("size").alias("total"))
+    blocks = F.greatest(F.ceil(F.sum("size") / BLOCK_SHINGLES), F.ceil(F.count("*") / BLOCK_DOCUMENTS))
+    totals = sized.groupBy("cluster").agg(blocks.alias("blocks"), F.sum("size").alias("total"))
     totals = materialize(totals, "cluster-sizes")
     bins = 1 + (totals.where("blocks = 1").agg(F.sum("total")).first()[0] or 0) // BLOCK_SHINGLES
     placed = sized.join(totals, "cluster").withColumn("side", F.pmod(F.xxhash64("doc_id"), "blocks"))

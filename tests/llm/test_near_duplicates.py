@@ -2,9 +2,11 @@
 
 import random
 import re
+from collections import Counter
 
 import pytest
 
+from tarmac.llm import near_duplicates
 from tarmac.llm.components import components
 from tarmac.llm.near_duplicates import near_duplicate_groups
 
@@ -67,6 +69,29 @@ def test_equals_comparison_of_all_pairs(spark, width, percent, monkeypatch):
     assert found == expected(rows, width, percent)
 
 
+def test_many_short_near_copies_are_dealt_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", 50, raising=False)
+    monkeypatch.setattr(near_duplicates, "KEY_ROWS", 50, raising=False)
+    monkeypatch.setattr(near_duplicates, "INDEX_ROWS", 50)
+    chains, compare = near_duplicates._chains, near_duplicates._compare
+
+    def bounded_chains(table):
+        assert max(Counter(table["key"].to_pylist()).values()) <= 200
+        return chains(table)
+
+    def bounded_compare(table, percent):
+        assert max(Counter(table["cluster"].to_pylist()).values()) <= 200
+        return compare(table, percent)
+
+    monkeypatch.setattr(near_duplicates, "_chains", bounded_chains)
+    monkeypatch.setattr(near_duplicates, "_compare", bounded_compare)
+    template = " ".join(f"w{i}" for i in range(30))
+    rows = [(i, f"{template} {i}") for i in range(400)] + [(400, template + " 7"), (401, "another text")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    found = {tuple(row) for row in near_duplicate_groups(docs, 3, 90).collect()}
+    assert found == expected(rows, 3, 90)
+
+
 def test_odd_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicate_groups(docs).count() == 0
