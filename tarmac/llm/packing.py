@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from tarmac.llm import tokens
 
 WINDOWS = (1024, 512, 256, 128, 64, 32, 16)
+PACK_IDS = 1 << 21
+"""Ids gathered before they are packed: only the last windows of each such lot are padded."""
 
 
 def _fill(sizes: np.ndarray, windows: tuple[int, ...]) -> Iterator[tuple[int, list[tuple[int, int, int]]]]:
@@ -84,6 +86,19 @@ def _steps(windows: np.ndarray, costs: np.ndarray, step_tokens: int) -> np.ndarr
     return steps
 
 
+def _lots(texts: pa.Array, vocabulary: str, end_token: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Ids of consecutive documents in lots of about ``PACK_IDS``: the first
+    document's row, the ids, each document's ``end_token`` included, and the borders."""
+    first, gathered, sizes, held = 0, [], [], 0
+    for block, ids, bounds in tokens.token_ids(texts, vocabulary):
+        gathered.append(np.insert(ids, bounds[1:], end_token).astype("<u4"))
+        sizes.append(np.diff(bounds) + 1)
+        held += len(gathered[-1])
+        if held >= PACK_IDS or block.first + block.rows == len(texts):
+            yield first, np.concatenate(gathered), np.concatenate(([0], np.cumsum(np.concatenate(sizes))))
+            first, gathered, sizes, held = block.first + block.rows, [], [], 0
+
+
 def pack_documents(
     docs: DataFrame, vocabulary: str, end_token: int = 0, windows: tuple[int, ...] = WINDOWS, step_tokens: int = 1 << 17
 ) -> DataFrame:
@@ -101,9 +116,7 @@ def pack_documents(
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequence = step = TaskContext.get().partitionId() << 33
         for batch in batches:
-            for block, ids, bounds in tokens.token_ids(batch.column("text"), vocabulary):
-                ids = np.insert(ids, bounds[1:], end_token).astype("<u4")
-                bounds = bounds + np.arange(len(bounds))
+            for first_doc, ids, bounds in _lots(batch.column("text"), vocabulary, end_token):
                 sizes = np.diff(bounds)
                 filled = list(_fill(sizes, windows))
                 window = np.array([w for w, _ in filled])
@@ -117,7 +130,7 @@ def pack_documents(
                 data = ids.tobytes()
                 parts = [data[4 * a : 4 * b] for a, b in zip(at.tolist(), (at + length).tolist(), strict=True)]
                 columns = {
-                    "doc_id": batch.column("doc_id").take(pa.array(doc + block.first)),
+                    "doc_id": batch.column("doc_id").take(pa.array(doc + first_doc)),
                     "start": start,
                     "length": length,
                     "ids": pa.array(parts, pa.binary()),

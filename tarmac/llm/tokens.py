@@ -21,8 +21,8 @@ import pyarrow as pa
 
 from tarmac.llm import text
 
-ENCODE_BYTES = 8 << 20
-"""Text encoded at once: large, since new pieces are sorted in after each block."""
+ENCODE_BYTES = 1 << 20
+"""Text encoded at once; a worker holds several 64-bit numbers for each of its bytes."""
 KNOWN_PIECES = 3_000_000
 """Pieces whose ids a worker keeps between blocks; beyond that it starts anew."""
 
