@@ -19,7 +19,7 @@ from tarmac.functions.skew import broadcast_if_small
 from tarmac.session import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
-SLICE_ROWS = 100_000
+SLICE_ROWS = 10_000
 """Documents whose words one task sums up at a time."""
 
 
