@@ -6,8 +6,8 @@ of tokens that share bytes, its links.  Where tokens of both end at the same byt
 text falls into groups; the product of the tokens' group matrices has an entry for every
 pair within a group.
 
-Neither tokenizer has a token across a single space between other characters, so such
-spaces cut a text into words that a worker aligns once each.  Documents are handled in
+Neither tokenizer has a token that goes on with a single space or line break between
+other characters, so these cut a text into words that a worker aligns once each.  Documents are handled in
 lots.  How often two ids are linked in the whole corpus is counted from the lots' distinct
 pairs, then brought back to each lot.
 """
@@ -20,6 +20,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from hashlib import sha256
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,11 +32,11 @@ from tarmac.llm import text
 from tarmac.llm.tokens import vocabulary_path
 from tarmac.session import materialize
 
-LOT_BYTES = 4 << 20
+LOT_BYTES = 2 << 20
 """Text in one lot; a longer document makes a lot of its own."""
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 300_000
 """Words whose alignment a worker keeps between lots; beyond that it starts anew."""
-WORD_BORDER = re.compile(r"(?<=\S) (?=\S)")
+WORD_BORDER = re.compile(r"(?<=\S)(?=[ \n]\S)")
 
 DIGEST = "n_a long, n_b long, n_groups long, n_links long, n_group_links long, groups_sha256 string"
 
@@ -105,6 +106,8 @@ class Aligner:
         self.second = own = SentencePieceProcessor(model_file=second)
         piece = lambda n: bytes([int(own.id_to_piece(n)[3:5], 16)]) if own.is_byte(n) else own.id_to_piece(n).replace("▁", " ").encode()
         self.second_bytes = [b"" if own.is_control(n) or own.is_unknown(n) else piece(n) for n in range(own.get_piece_size())]
+        self.first_sizes, self.second_sizes = (np.array([len(b) for b in own]) for own in (self.first_bytes, self.second_bytes))
+        self.shown = [f"{number}{mark}" for number in range(max(len(self.first_bytes), len(self.second_bytes))) for mark in ",|;"]
         self._forget()
 
     def _forget(self) -> None:
@@ -123,45 +126,65 @@ class Aligner:
             self._learn(new)
         return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
 
+    def _first_ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The first tokenizer's ids end to end, and their number by word.
+
+        Words are joined and encoded together, but for what follows white space.
+        """
+        sizes = np.fromiter((len(word.encode()) for word in words), np.int64, len(words))
+        cuts = sorted({0, len(words), *range(0, len(words), 256), *(n for n, word in enumerate(words, 1) if word[-1].isspace())})
+        found = self.first.encode_batch_fast(["".join(words[i:j]) for i, j in zip(cuts[:-1], cuts[1:], strict=True)], add_special_tokens=False)
+        flat = np.fromiter(chain.from_iterable(one.ids for one in found), np.int64)
+        return flat, np.diff(np.searchsorted(np.cumsum(self.first_sizes[flat]), np.cumsum(sizes), "right"), prepend=0)
+
+    def _second_ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same of the second one, which puts a space in front: a word's own,
+        or a token before its line break."""
+        found = self.second.encode([word.removeprefix(" ") for word in words], num_threads=1)
+        found = [ids[1:] if word[0] == "\n" else ids for word, ids in zip(words, found, strict=True)]
+        counts = np.fromiter(map(len, found), np.int64, len(found))
+        return np.fromiter(chain.from_iterable(found), np.int64, int(counts.sum())), counts
+
     def _learn(self, words: list[str]) -> None:
-        a = [one.ids for one in self.first.encode_batch_fast([f" {word}" for word in words], add_special_tokens=False)]
-        b = self.second.encode(words, num_threads=1)
-        same = np.ones(len(words), bool)
-        for n, word in enumerate(words):
-            whole = f" {word}".encode()
-            if b"".join(map(self.first_bytes.__getitem__, a[n])) != whole or b"".join(map(self.second_bytes.__getitem__, b[n])) != whole:
-                same[n], a[n], b[n] = False, [], []
-
-        (a_ids, a_ends, a_word), (b_ids, b_ends, b_word) = self._flat(a, self.first_bytes), self._flat(b, self.second_bytes)
+        a, b = self._first_ids(words), self._second_ids(words)
+        same = _gives_back(words, *a, self.first_bytes) & _gives_back(words, *b, self.second_bytes)
+        (a_ids, n_a), (b_ids, n_b) = ((ids[np.repeat(same, counts)], np.where(same, counts, 0)) for ids, counts in (a, b))
+        a_ends, b_ends = np.cumsum(self.first_sizes[a_ids]), np.cumsum(self.second_sizes[b_ids])
+        a_word = np.repeat(np.arange(len(words)), n_a)
         total = int(a_ends[-1]) if len(a_ends) else 0
         over = lambda ends: Rows(np.concatenate(([0], ends)), np.arange(total))
         link_a, link_b, _ = over(a_ends).times(over(b_ends).turned(total))
 
-        borders = np.intersect1d(a_ends, b_ends)
+        borders = np.zeros(total + 1, np.int8)
+        borders[a_ends] += 1
+        borders[b_ends] += 1
+        borders = np.flatnonzero(borders == 2)
         a_group, b_group = np.searchsorted(borders, a_ends), np.searchsorted(borders, b_ends)
         within = Rows(np.arange(len(a_ids) + 1), a_group).steps(Rows(np.arange(len(b_ids) + 1), b_group).turned(len(borders)))
-        a_cuts, b_cuts = (np.searchsorted(group, np.arange(len(borders) + 1)).tolist() for group in (a_group, b_group))
-        a_text, b_text = list(map(str, a_ids.tolist())), list(map(str, b_ids.tolist()))
-        shown = [
-            f"{','.join(a_text[i:j])}|{','.join(b_text[k:m])}"
-            for i, j, k, m in zip(a_cuts[:-1], a_cuts[1:], b_cuts[:-1], b_cuts[1:], strict=True)
-        ]
+
+        # Every token writes its id and what follows: a comma within its group, a bar or semicolon at its end.
+        order = np.argsort(np.concatenate((2 * a_group, 2 * b_group + 1)), kind="stable")
+        last = lambda group: np.diff(group, append=-1) != 0
+        mark = np.concatenate((np.where(last(a_group), 1, 0), np.where(last(b_group), 2, 0)))
+        shown = list(map(self.shown.__getitem__, (3 * np.concatenate((a_ids, b_ids)) + mark)[order].tolist()))
         count = lambda of, weights=None: np.bincount(of, weights, len(words)).astype(np.int64)
-        groups = count(a_word[np.searchsorted(a_ends, borders)])
-        cuts = np.concatenate(([0], np.cumsum(groups))).tolist()
-        self.groups += [";".join(shown[i:j]) for i, j in zip(cuts[:-1], cuts[1:], strict=True)]
+        cuts = np.concatenate(([0], np.cumsum(n_a + n_b))).tolist()
+        self.groups += ["".join(shown[i:j]) for i, j in zip(cuts[:-1], cuts[1:], strict=True)]
         links = count(a_word[link_a])
-        self.figures = np.concatenate((self.figures, np.stack((count(a_word), count(b_word), groups, links, count(a_word, within), same), 1)))
+        groups = count(a_word[np.searchsorted(a_ends, borders)])
+        self.figures = np.concatenate((self.figures, np.stack((n_a, n_b, groups, links, count(a_word, within), same), 1)))
         self.starts = np.concatenate((self.starts, self.starts[-1] + np.cumsum(links)))
         self.links = np.concatenate((self.links, a_ids[link_a] << 32 | b_ids[link_b]))
         self.known.update(zip(words, range(len(self.known), len(self.known) + len(words)), strict=True))
 
-    @staticmethod
-    def _flat(ids: list[list[int]], own_bytes: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """All words' ids end to end, the byte at which each ends, and its word."""
-        flat = np.array([i for one in ids for i in one], np.int64)
-        sizes = np.fromiter((len(own_bytes[i]) for i in flat.tolist()), np.int64, len(flat))
-        return flat, np.cumsum(sizes), np.repeat(np.arange(len(ids)), [len(one) for one in ids])
+
+def _gives_back(words: list[str], ids: np.ndarray, counts: np.ndarray, own_bytes: list[bytes]) -> np.ndarray:
+    """Whether each word's ids stand for its bytes."""
+    parts = list(map(own_bytes.__getitem__, ids.tolist()))
+    if b"".join(parts) == "".join(words).encode():
+        return np.ones(len(words), bool)
+    ends = np.cumsum(counts).tolist()
+    return np.array([b"".join(parts[end - count : end]) == word.encode() for word, end, count in zip(words, ends, counts.tolist(), strict=True)])
 
 
 @lru_cache(maxsize=2)
@@ -174,7 +197,7 @@ def _lots(own: Aligner, batch: pa.RecordBatch, lot: int) -> Iterator[pa.RecordBa
     """Digests of a batch's documents, and what scoring their links later needs."""
     for block in text.blocks(batch.column("text"), LOT_BYTES):
         texts = batch.column("text").slice(block.first, block.rows).to_pylist()
-        parts = [WORD_BORDER.split(one) if one else [] for one in texts]
+        parts = [WORD_BORDER.split(f" {one}") if one else [] for one in texts]
         sizes = np.fromiter(map(len, parts), np.int64, len(parts))
         numbers = own.numbers([word for words in parts for word in words])
         differs = text.sums_by_row(own.figures[numbers, 5] == 0, np.concatenate(([0], np.cumsum(sizes)))) > 0
@@ -188,7 +211,7 @@ def _lots(own: Aligner, batch: pa.RecordBatch, lot: int) -> Iterator[pa.RecordBa
         np.add.at(used, ranks, np.repeat(uses, links))
         listed, cuts = numbers.tolist(), bounds.tolist()
         spans = list(zip(cuts[:-1], cuts[1:], strict=True))
-        hashes = [sha256(";".join(map(own.groups.__getitem__, listed[i:j])).encode()).hexdigest() if j > i else "" for i, j in spans]
+        hashes = [sha256("".join(map(own.groups.__getitem__, listed[i:j]))[:-1].encode()).hexdigest() if j > i else "" for i, j in spans]
         local = local.astype(np.int32)
         once = lambda value, kind: pa.array([value, *[None] * (block.rows - 1)], kind)
         columns = [

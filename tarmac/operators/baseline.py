@@ -14,18 +14,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.functions.aggregates import exact_quantile
+from tarmac.functions.quantiles import exact_quantiles, quantile_of
 from tarmac.functions.skew import broadcast_if_small
 
 
-def _agg(target: str, how: str, q: float):
-    if how == "mean":
-        return F.avg(F.col(target))
-    if how == "quantile":
-        return exact_quantile(target, q)
-    raise ValueError(f"unknown baseline aggregate {how!r}")
-
-
 @dataclass
 class GroupBaselineModel:
     keys: tuple[str, ...]
@@ -69,15 +61,19 @@ class GroupBaseline:
     quantile: float = 0.2
 
     def fit(self, train: DataFrame) -> GroupBaselineModel:
-        value = _agg(self.target, self.how, self.quantile).cast("double").alias("value")
+        if self.how not in ("mean", "quantile"):
+            raise ValueError(f"unknown baseline aggregate {self.how!r}")
+        mean = F.avg(self.target).cast("double").alias("value")
         if not self.keys:
-            default = train.agg(value).first()["value"]
+            default = quantile_of(train, self.target, self.quantile) if self.how == "quantile" else train.agg(mean).first()["value"]
             return GroupBaselineModel((), None, default)
         known = F.lit(True)
         for k in self.keys:
             known = known & F.col(k).isNotNull()
         # The fitted table is tiny (one row per key value); keep it cached and
         # read the default from it in one more small job.
-        table = train.where(known).groupBy(*self.keys).agg(value).cache()
-        default = table.agg(exact_quantile("value", 0.5).alias("d")).first()["d"]
+        rows = train.where(known)
+        table = exact_quantiles(rows, self.keys, {"value": (self.target, self.quantile)}) if self.how == "quantile" else rows.groupBy(*self.keys).agg(mean)
+        table = table.cache()
+        default = quantile_of(table, "value", 0.5)
         return GroupBaselineModel(tuple(self.keys), table, default)

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.config import MISSING_CATEGORY, PRESETS, ModelPreset
-from tarmac.functions.aggregates import exact_quantile
+from tarmac.functions.quantiles import quantile_of
 from tarmac.functions.columns import blank
 from tarmac.operators import encoders as en
 from tarmac.operators.baseline import GroupBaseline, GroupBaselineModel
@@ -86,7 +86,7 @@ def default_value(train: DataFrame, preset: ModelPreset) -> float | None:
     is fitted on them)."""
     rows = train.where(F.col("unimpeded_AMA")) if preset.unimpeded_only else train
     q = preset.learner_params.get("alpha", 0.5) if preset.name == "unimp_ramp_GBR" else 0.5
-    return rows.agg(exact_quantile(preset.target, q).alias("d")).first()["d"]
+    return quantile_of(rows, preset.target, q)
 
 
 @dataclass

@@ -9,9 +9,9 @@ Both features are sweeps over time, never pairwise joins:
   table) gives the number of open intervals at every probe.  Work is
   O(n log n) per bucket and buckets spread over tasks.
 - ``gate_occupied``: whether the last event at the flight's stand before it
-  landed was another aircraft moving in.  A window per stand carries the
-  three latest stand events forward to each probe; a flight owns at most
-  two events, so one of three is always someone else's.
+  landed was another aircraft moving in.  The three latest stand events are
+  carried from hour to hour to each probe; a flight owns at most two events,
+  so one of three is always someone else's.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarmac.functions.columns import ts_lit
+from tarmac.functions.columns import hour_start, ts_lit
 from tarmac.functions.skew import broadcast_if_small
 
 SEGMENTS = (
@@ -140,27 +140,38 @@ def gate_occupied(base: DataFrame) -> DataFrame:
         F.lit(2).alias("_ord"))
     events = ins.unionByName(outs).where(F.col("stand").isNotNull() & F.col("t").isNotNull())
 
-    seq = Window.partitionBy("stand").orderBy("t", "_ord", "gufi")
-    me = F.struct(F.col("gufi").alias("gufi"), (F.col("_ord") == 1).alias("is_in"))
-    events = events.select("stand", "t", "_ord", "gufi", me.alias("_e0")).select(
-        "stand", "t", "_ord", "gufi",
-        F.struct(F.col("_e0").alias("e0"), F.lag("_e0", 1).over(seq).alias("e1"),
-                 F.lag("_e0", 2).over(seq).alias("e2")).alias("_last3"))
+    # A stand's history is cut into hours.  Each hour gets the stand's three
+    # latest events before it, so no task needs the whole history.
+    events = events.withColumn("_hour", hour_start("t"))
+    me = F.struct("t", "_ord", "gufi")
+    kind = "array<struct<t: timestamp_ntz, _ord: int, gufi: string>>"
+    latest = lambda found: F.slice(F.sort_array(found, asc=False), 1, 3)
+    within = Window.partitionBy("stand", "_hour").orderBy(F.desc("t"), F.desc("_ord"), F.desc("gufi"))
+    ends = events.withColumn("_back", F.row_number().over(within)).where("_back <= 3")
+    ends = ends.groupBy("stand", "_hour").agg(F.collect_list(me).alias("_own"))
+    hours = Window.partitionBy("stand").orderBy("_hour")
+    lagged = [F.coalesce(F.lag("_own", n).over(hours), F.array().cast(kind)) for n in (1, 2)]
+    ends = ends.withColumn("_upto", latest(F.concat("_own", *lagged))).drop("_own")
 
     arrivals = base.where(F.col("isarrival"))
     probes = arrivals.where(F.col("arrival_stand_actual").isNotNull() & F.col("arrival_runway_actual_time").isNotNull()
                             ).select("gufi", F.col("arrival_stand_actual").alias("stand"),
-                                     F.col("arrival_runway_actual_time").alias("t"), F.lit(0).alias("_ord"),
-                                     F.lit(None).cast(events.schema["_last3"].dataType).alias("_last3"))
-    stream = events.unionByName(probes.select(*events.columns)).withColumn("_probe", F.col("_ord") == 0)
-    upto = Window.partitionBy("stand").orderBy("t", "_ord", "gufi").rowsBetween(Window.unboundedPreceding,
-                                                                                 Window.currentRow)
-    seen = stream.select("gufi", "_probe", F.last("_last3", ignorenulls=True).over(upto).alias("L"))
-    seen = seen.where(F.col("_probe"))
-    g = F.col("gufi")
-    pick = (F.when(F.col("L.e0").isNotNull() & (F.col("L.e0.gufi") != g), F.col("L.e0.is_in"))
-            .when(F.col("L.e1").isNotNull() & (F.col("L.e1.gufi") != g), F.col("L.e1.is_in"))
-            .when(F.col("L.e2").isNotNull() & (F.col("L.e2.gufi") != g), F.col("L.e2.is_in"))
-            .otherwise(F.lit(False)))
+                                     F.col("arrival_runway_actual_time").alias("t"), F.lit(0).alias("_ord"))
+    probes = probes.withColumn("_hour", hour_start("t"))
+    asked = probes.select("stand", "_hour").distinct().withColumn("_upto", F.lit(None).cast(kind))
+    known = ends.unionByName(asked).groupBy("stand", "_hour").agg(F.max("_upto").alias("_upto"))
+    before = F.last("_upto", ignorenulls=True).over(hours.rowsBetween(Window.unboundedPreceding, -1))
+    known = known.select("stand", "_hour", before.alias("_before"))
+
+    stream = events.unionByName(probes)
+    recent = Window.partitionBy("stand", "_hour").orderBy("t", "_ord", "gufi")
+    event = F.when(F.col("_ord") > 0, me)
+    stream = stream.withColumn("_place", F.sum(F.when(F.col("_ord") > 0, 1).otherwise(0)).over(recent.rowsBetween(Window.unboundedPreceding, 0)))
+    # Events and probes are numbered by the events so far: a probe sees its own number and the two before.
+    near = F.collect_list(event).over(Window.partitionBy("stand", "_hour").orderBy("_place").rangeBetween(-2, 0))
+    seen = stream.withColumn("_near", near).where(F.col("_ord") == 0).join(known, ["stand", "_hour"], "left")
+    last = F.sort_array(F.concat("_near", F.coalesce("_before", F.array().cast(kind))), asc=False)
+    other = F.filter(last, lambda e: e["gufi"] != F.col("gufi"))
+    pick = F.coalesce(F.try_element_at(other, F.lit(1))["_ord"] == 1, F.lit(False))
     flags = seen.select("gufi", pick.alias("gate_occupied_at_landing_proxy"))
     return arrivals.select("gufi").join(flags, "gufi", "left")

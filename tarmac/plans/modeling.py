@@ -29,7 +29,7 @@ from tarmac.config import (
     ModelPreset,
     RunScope,
 )
-from tarmac.functions.aggregates import exact_quantile, last_per_key
+from tarmac.functions.aggregates import last_per_key
 from tarmac.functions.columns import blank, seeded_unit_hash
 from tarmac.operators import audit as au
 from tarmac.operators import encoders as en
@@ -95,17 +95,9 @@ def unimpeded_ramp_slice(spark: SparkSession, data_dir: str, scope: RunScope = D
 
 def default_response(spark: SparkSession, data_dir: str, scope: RunScope = DEFAULT_SCOPE) -> DataFrame:
     """Fallback prediction of each of the four presets, from training rows."""
-    parts = []
-    for preset in (UNIMPEDED_RAMP, UNIMPEDED_AMA, IMPEDED_AMA, IMPEDED_RAMP):
-        train = model_input(spark, data_dir, preset, scope).where(F.col("group") == "train")
-        rows = train.where(F.col("unimpeded_AMA")) if preset.unimpeded_only else train
-        q = preset.learner_params.get("alpha", 0.5) if preset is UNIMPEDED_RAMP else 0.5
-        parts.append(rows.agg(F.lit(preset.name).alias("model"),
-                              exact_quantile(preset.target, q).cast("double").alias("default_value")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    presets = (UNIMPEDED_RAMP, UNIMPEDED_AMA, IMPEDED_AMA, IMPEDED_RAMP)
+    train = {p.name: model_input(spark, data_dir, p, scope).where(F.col("group") == "train") for p in presets}
+    return spark.createDataFrame([(p.name, default_value(train[p.name], p)) for p in presets], "model string, default_value double")
 
 
 def _guard_from_baseline(data: DataFrame, preset: ModelPreset) -> Guard:
@@ -505,6 +497,19 @@ VALIDATION_START = datetime(2026, 3, 15)
 VALIDATION_END = datetime(2026, 3, 29)
 
 
+def stored_model(spark: SparkSession, model_name: str, scope: RunScope = DEFAULT_SCOPE,
+                 explicit_run: str | None = None) -> tuple[TrainedModel, str]:
+    """A model from the model store, chosen by the run selection, and its run
+    id.  Nothing is fitted; without a stored model this fails."""
+    registry = registry_path(spark)
+    chosen = None
+    if path_exists(spark, registry):
+        chosen = select_runs(spark.read.parquet(registry), scope.airport, (model_name,), {model_name: explicit_run}).first()
+    if chosen is None:
+        raise LookupError(f"no stored model of {model_name} for {scope.airport} in {model_store(spark)}: train one first")
+    return TrainedModel.load(spark, os.path.join(model_store(spark), chosen["run_id"])), chosen["run_id"]
+
+
 def validate_stored_model(spark: SparkSession, data_dir: str, model_name: str = "unimpeded_taxi_in_ramp",
                           scope: RunScope = DEFAULT_SCOPE, explicit_run: str | None = None) -> DataFrame:
     """Load a stored model, chosen by the run selection among the runs in the
@@ -512,18 +517,12 @@ def validate_stored_model(spark: SparkSession, data_dir: str, model_name: str =
     test, and report its metrics.  Nothing is fitted; without a stored model
     the job fails."""
     preset = PRESETS_BY_REGISTRY[model_name]
-    registry = registry_path(spark)
-    chosen = None
-    if path_exists(spark, registry):
-        chosen = select_runs(spark.read.parquet(registry), scope.airport, (model_name,), {model_name: explicit_run}).first()
-    if chosen is None:
-        raise LookupError(f"no stored model of {model_name} for {scope.airport} in {model_store(spark)}: train one first")
-    stored = TrainedModel.load(spark, os.path.join(model_store(spark), chosen["run_id"]))
+    stored, run = stored_model(spark, model_name, scope, explicit_run)
     vscope = replace(scope.with_range(VALIDATION_START, VALIDATION_END), cutoff=VALIDATION_START)
     scored = stored.score(model_input(spark, data_dir, preset, vscope))
     metrics = report_for(preset, scored).where(F.col("metric_key").endswith("_test"))
-    return append_run_log(spark, metrics, f"validate-{chosen['run_id']}", preset, vscope,
-                          {"validated_run_id": chosen["run_id"]}).select("metric_key", "metric_value")
+    return append_run_log(spark, metrics, f"validate-{run}", preset, vscope,
+                          {"validated_run_id": run}).select("metric_key", "metric_value")
 
 
 def train_then_validate(spark: SparkSession, data_dir: str, scope: RunScope = DEFAULT_SCOPE) -> DataFrame:

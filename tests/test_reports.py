@@ -1,5 +1,6 @@
 import math
 import os
+from datetime import datetime, timedelta
 
 import pytest
 
@@ -8,7 +9,7 @@ from tarmac.plans import modeling, reports
 from tarmac.plans import sql_text
 
 REPORTS = ["airline_estimate_accuracy", "taxi_time_profile", "surveillance_coverage", "excess_taxi_vs_undelayed",
-           "gate_proxy_agreement", "unimpeded_share_by_runway", "taxi_in_by_hour_of_day"]
+           "gate_proxy_agreement", "unimpeded_share_by_runway", "taxi_in_by_hour_of_day", "runway_exit_profile"]
 MODELING = ["group_baseline", "unimpeded_ramp_slice", "error_metrics_by_group", "tolerance_curve",
             "guarded_baseline", "performance_report", "second_truth_report", "default_response",
             "unimpeded_ama_report", "second_truth_ama_report",
@@ -94,3 +95,15 @@ def test_terminal_rule(spark):
     rows = spark.createDataFrame([("B7",), ("CARGO3",), ("413",), (" 5A",), ("-",), (None,)], "s string")
     got = [r.t for r in rows.select(terminal_of("s").alias("t")).collect()]
     assert got == ["B", "CARGO", "4", "5", None, None]
+
+
+def test_runway_exit_is_the_first_slow_sample(spark):
+    at = lambda second: datetime(2026, 3, 2, 10, 0, 0) + timedelta(seconds=second)
+    landings = spark.createDataFrame([("a", at(0), at(90)), ("b", at(0), at(90)), ("c", at(5), at(60))],
+                                     "gufi string, arrival_runway_actual_time timestamp_ntz, arrival_movement_area_actual_time timestamp_ntz")
+    samples = [("a", 0, 10.0), ("a", 20, 30.0), ("a", 41, 29.9), ("a", 41, 29.9), ("a", 50, 5.0), ("b", 30, None), ("b", 31, float("nan")),
+               ("b", 91, 3.0), ("c", 60, 0.0)]
+    positions = spark.createDataFrame([(g, at(s), "ASDEX", v) for g, s, v in samples] + [("b", at(20), "MLAT", 1.0)],
+                                      "gufi string, timestamp timestamp_ntz, system_id string, position_speed double")
+    found = {row.gufi: row.exit_time for row in reports.runway_exits(landings, positions).collect()}
+    assert found == {"a": at(41), "b": None, "c": at(60)}
