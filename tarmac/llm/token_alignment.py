@@ -34,8 +34,10 @@ from tarmac.session import materialize
 
 LOT_BYTES = 2 << 20
 """Text in one lot; a longer document makes a lot of its own."""
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 150_000
 """Words whose alignment a worker keeps between lots; beyond that it starts anew."""
+NEW_WORDS = 20_000
+"""Words aligned at once."""
 WORD_BORDER = re.compile(r"(?<=\S)(?=[ \n]\S)")
 
 DIGEST = "n_a long, n_b long, n_groups long, n_links long, n_group_links long, groups_sha256 string"
@@ -122,8 +124,8 @@ class Aligner:
         if len(self.known) > KNOWN_WORDS:
             self._forget()
         new = [word for word in dict.fromkeys(words) if word not in self.known]
-        if new:
-            self._learn(new)
+        for start in range(0, len(new), NEW_WORDS):
+            self._learn(new[start : start + NEW_WORDS])
         return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
 
     def _first_ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
