@@ -163,7 +163,7 @@ def _index(docs: DataFrame, width: int, percent: int, wanted: Broadcast, shared:
                         kept = sieve.passes(shared, keys)
                         keys, rings, limits = keys[kept], rings[kept], limits[kept]
                     found.append((keys.view(np.int64), np.full(len(keys), ids[row]), limits, rings.view(np.int64)) if shared else (keys.view(np.int64),))
-                if len(found) >= 1000:
+                if len(found) >= 250:
                     yield _index_batch(found)
                     found = []
             if found:
@@ -232,7 +232,7 @@ def _compare(table: pa.Table, percent: int) -> pa.Table:
         border = int((sides[rows] == sides[rows[0]]).sum()) if across else 0
         first = border if across else len(rows)
         common = np.zeros((first, len(rows) - border), np.float32)
-        step = max(256, 8_000_000 // len(rows))
+        step = max(256, 4_000_000 // len(rows))
         for begin in range(0, int(codes[-1]) + 1 if len(codes) else 0, step):
             part = slice(*np.searchsorted(codes, (begin, begin + step)))
             matrix = np.zeros((len(rows), step), np.float32)

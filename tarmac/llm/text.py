@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 19
 """Text handled at once; a longer document makes a block of its own."""
 
 _BYTE = np.arange(256)
@@ -92,7 +92,9 @@ def blocks(texts: pa.Array, size: int | None = None) -> Iterator[Block]:
     """Cut a column of text into blocks; null counts as empty text."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
-    texts = texts.cast(pa.large_binary()).fill_null(b"")
+    texts = texts.cast(pa.large_binary())
+    if texts.null_count:
+        texts = texts.fill_null(b"")
     if not len(texts):
         return
     _, offsets, data = texts.buffers()
