@@ -154,18 +154,6 @@ def valid_total_time() -> Column:
         (F.col("actual_arrival_total_taxi_time") < F.lit(3600))
 
 
-def only_arrivals(df: DataFrame) -> DataFrame:
-    return df.where(is_arrival())
-
-
-def require_times(df: DataFrame) -> DataFrame:
-    return df.where(has_arrival_times())
-
-
-def require_stand_runway(df: DataFrame) -> DataFrame:
-    return df.where(has_stand_and_runway())
-
-
 def attach_speed_fraction(df: DataFrame, fractions: DataFrame) -> DataFrame:
     """Keep rows that have a non-null speed fraction, adding it."""
     frac = fractions.where(F.col("fraction_speed_gte_threshold").isNotNull()).select(
@@ -175,8 +163,3 @@ def attach_speed_fraction(df: DataFrame, fractions: DataFrame) -> DataFrame:
 
 def unimpeded_label(df: DataFrame, threshold: float = 1.0) -> DataFrame:
     return df.withColumn("unimpeded_AMA", F.col("fraction_speed_gte_threshold") >= F.lit(threshold))
-
-
-def key_left_join(left: DataFrame, right: DataFrame, key: str = "gufi") -> DataFrame:
-    """Left join on the row key."""
-    return left.join(right, key, "left")

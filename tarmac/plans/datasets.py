@@ -164,6 +164,20 @@ def unimpeded_ramp_dataset(spark: SparkSession, data_dir: str, scope: RunScope =
     return log_split_counts(materialize(df, "unimpeded_ramp_dataset"), "unimpeded_ramp_dataset")
 
 
+def total_taxi_dataset(spark: SparkSession, data_dir: str, scope: RunScope = DEFAULT_SCOPE,
+                       write: bool = True) -> DataFrame:
+    """Clean arrivals with stand, runway, all milestones and a total taxi-in
+    time between zero and an hour; its two parts are not judged."""
+    rows = clean_rows(spark, data_dir, scope)
+    keep = cl.is_arrival() & cl.has_arrival_times() & cl.has_stand_and_runway() & cl.valid_total_time()
+    df = rows.where(keep).select(
+        "gufi", "arrival_stand_actual", "arrival_runway_actual", "carrier", "actual_arrival_total_taxi_time",
+        "undelayed_arrival_total_transit_time", "group")
+    if not write:
+        return df
+    return log_split_counts(materialize(df, "total_taxi_dataset"), "total_taxi_dataset")
+
+
 def valid_ama_rows(spark: SparkSession, data_dir: str, scope: RunScope) -> DataFrame:
     rows = clean_rows(spark, data_dir, scope)
     return rows.where(cl.is_arrival() & cl.has_arrival_times() & cl.has_stand_and_runway() & cl.valid_ama_time())

@@ -463,20 +463,26 @@ def select_runs(run_log: DataFrame, airport: str = "KQMH", models=REGISTERED_MOD
     return by_id.unionByName(best.select("model", "registered_model", "run_id", "model_version", "policy"))
 
 
-def select_best_runs(run_log: DataFrame, metric_key: str, airport: str = "KQMH",
-                     models=REGISTERED_MODELS) -> DataFrame:
-    """Per model: the registered run with the lowest value of a named test
-    metric (ties: highest version, then greatest run id)."""
-    spark = run_log.sparkSession
-    wanted = spark.createDataFrame([(m, f"{m}_{airport}") for m in models], "model string, registered_name string")
-    scored = (run_log.where((F.col("metric_key") == metric_key) & F.col("metric_value").isNotNull()
-                            & ~F.isnan("metric_value"))
-              .join(wanted, F.col("registered_name") == F.col("registered_model"))
-              .select("model", "registered_model", "run_id", "model_version",
-                      (-F.col("metric_value")).alias("_score")))
-    best = last_per_key(scored, ["model"], ["_score", "model_version", "run_id"],
-                        payload=["registered_model", "run_id", "model_version"])
-    return best.withColumn("policy", F.lit(f"best:{metric_key}"))
+BEST_BY = {"unimpeded_taxi_in_ramp": "tilted_loss_test", "unimpeded_taxi_in_AMA": "mean_absolute_error_test",
+           "impeded_taxi_in_AMA": "mean_absolute_percentage_error_test", "impeded_taxi_in_ramp": "mean_absolute_error_test"}
+
+
+def select_best_runs(run_log: DataFrame, airport: str = "KQMH", best_by: dict[str, str] | None = None) -> DataFrame:
+    """Per model: the registered run with the lowest value of its test metric
+    (ties: highest version, latest start, greatest run id).  Models without a
+    measured run are absent."""
+    wanted = run_log.sparkSession.createDataFrame(
+        [(model, f"{model}_{airport}", metric) for model, metric in (best_by or BEST_BY).items()],
+        "model string, registered_model string, metric_key string")
+    measured = run_log.where(F.col("metric_value").isNotNull() & ~F.isnan("metric_value"))
+    scored = measured.join(F.broadcast(wanted), ["registered_model", "metric_key"]).withColumn("_score", -F.col("metric_value"))
+    return last_per_key(scored, ["model"], ["_score", "model_version", "start_time", "run_id"],
+                        payload=["run_id", "model_version", "metric_key", "metric_value"])
+
+
+def select_best_run(spark: SparkSession, data_dir: str, airport: str = "KQMH") -> DataFrame:
+    """The stored run with the best test metric for each model."""
+    return select_best_runs(read_source(spark, data_dir, "run_log", keep_nan=True), airport)
 
 
 def select_model_run(spark: SparkSession, data_dir: str, airport: str = "KQMH",

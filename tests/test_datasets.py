@@ -12,7 +12,7 @@ CHAIN = [
     "runway_override", "undelayed_times_join", "dedup_flights", "stand_time_fallback", "leg_flag_repair",
     "split_random", "split_by_time", "clean_flights", "unimpeded_ramp_dataset", "unimpeded_ama_dataset",
     "unimpeded_label", "split_counts", "retention_funnel", "attach_estimates", "surface_counts", "gate_occupied",
-    "surface_occupancy_by_quarter_hour", "impeded_dataset", "airport_hourly_movements",
+    "surface_occupancy_by_quarter_hour", "impeded_dataset", "total_taxi_dataset", "airport_hourly_movements",
 ]
 
 

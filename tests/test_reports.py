@@ -13,7 +13,7 @@ REPORTS = ["airline_estimate_accuracy", "taxi_time_profile", "surveillance_cover
 MODELING = ["group_baseline", "unimpeded_ramp_slice", "error_metrics_by_group", "tolerance_curve",
             "guarded_baseline", "performance_report", "second_truth_report", "default_response",
             "unimpeded_ama_report", "second_truth_ama_report",
-            "one_hot_vocabulary", "stand_terminal", "aircraft_class_encode", "runway_mean_encode",
+            "select_best_run", "one_hot_vocabulary", "stand_terminal", "aircraft_class_encode", "runway_mean_encode",
             "runway_stand_mean_encode", "ramp_mean_encode", "normalize_missing"]
 
 
