@@ -54,6 +54,8 @@ UNKNOWN_CATEGORY = "unknown_category"
 # the default for them.  Compared as exact text.
 EXCLUDED_RUNWAYS = {"KQMH": ("23", "05", "5", "10L")}
 
+AIRPORTS = ("KQMH", "KQRV", "KQTL")
+
 CORE_FEATURES = ("arrival_runway_actual", "arrival_stand_actual")
 
 SURFACE_COUNT_COLUMNS = (
@@ -104,6 +106,13 @@ class ModelPreset:
         """The preset with the airport's own excluded runways."""
         return replace(self, excluded={"arrival_runway_actual": EXCLUDED_RUNWAYS.get(airport, ())})
 
+    def with_learner(self, name: str) -> "ModelPreset":
+        """The preset with another learner of ``LEARNERS``, by name."""
+        if name not in LEARNERS:
+            raise ValueError(f"unknown learner {name!r}: choose one of {', '.join(sorted(LEARNERS))}")
+        kind, params = LEARNERS[name]
+        return replace(self, learner=kind, learner_params=params)
+
 
 UNIMPEDED_RAMP = ModelPreset(
     name="unimp_ramp_GBR",
@@ -113,7 +122,7 @@ UNIMPEDED_RAMP = ModelPreset(
     features=("arrival_stand_actual", "arrival_runway_actual", "carrier"),
     one_hot=("arrival_runway_actual", "carrier"),
     learner="quantile_boost",
-    learner_params={"n_trees": 1000, "rounds": 5, "alpha": 0.2, "max_depth": 3, "step_size": 0.5,
+    learner_params={"n_trees": 1000, "rounds": 25, "alpha": 0.2, "max_depth": 3, "step_size": 0.1,
                     "min_leaf_weight": 20, "feature_subset": "sqrt", "seed": 0},
     metrics=("tilted_loss", "fraction_less_than_actual"),
     baseline_agg="quantile",
@@ -128,7 +137,7 @@ UNIMPEDED_AMA = ModelPreset(
     features=("arrival_stand_actual", "arrival_runway_actual", "carrier"),
     one_hot=("arrival_runway_actual", "carrier"),
     learner="squared_boost",
-    learner_params={"n_trees": 500, "rounds": 5, "max_depth": 5, "step_size": 0.5, "min_leaf_weight": 2,
+    learner_params={"n_trees": 500, "rounds": 25, "max_depth": 5, "step_size": 0.1, "min_leaf_weight": 2,
                     "feature_subset": "0.3", "seed": 0},
     metrics=("mean_absolute_error", "mean_absolute_percentage_error", "rmse", "fraction_less_than_actual"),
     baseline_agg="quantile",
@@ -166,7 +175,7 @@ IMPEDED_RAMP = ModelPreset(
               "AMA_gate_count", "gate_occupied_at_landing_proxy", "total_flights_on_surface"),
     one_hot=("arrival_runway_actual", "carrier", "arrival_stand_actual"),
     learner="quantile_boost",
-    learner_params={"n_trees": 1000, "rounds": 5, "alpha": 0.5, "max_depth": 3, "step_size": 0.5,
+    learner_params={"n_trees": 1000, "rounds": 25, "alpha": 0.5, "max_depth": 3, "step_size": 0.1,
                     "min_leaf_weight": 10, "feature_subset": "sqrt", "seed": 0},
     metrics=("mean_absolute_error", "mean_absolute_percentage_error", "rmse"),
     baseline_agg="mean",
@@ -177,3 +186,16 @@ IMPEDED_RAMP = ModelPreset(
 
 PRESETS = {p.name: p for p in (UNIMPEDED_RAMP, UNIMPEDED_AMA, IMPEDED_AMA, IMPEDED_RAMP)}
 PRESETS_BY_REGISTRY = {p.registry_name: p for p in PRESETS.values()}
+
+# Learners that a preset can name instead of its own, with their settings.
+LEARNERS = {
+    "random_forest": (IMPEDED_AMA.learner, IMPEDED_AMA.learner_params),
+    "boosted_squared": (UNIMPEDED_AMA.learner, UNIMPEDED_AMA.learner_params),
+    "boosted_quantile": (IMPEDED_RAMP.learner, IMPEDED_RAMP.learner_params),
+}
+
+# Learners that are tried for each model with surface traffic.
+IMPEDED_LEARNERS = {
+    "impeded_ama": ("random_forest", "boosted_squared"),
+    "impeded_ramp": ("random_forest", "boosted_squared", "boosted_quantile"),
+}

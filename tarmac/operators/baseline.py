@@ -36,7 +36,7 @@ class GroupBaselineModel:
             "_baseline_value")
 
     def save(self, path: str) -> None:
-        spark = self.table.sparkSession if self.table is not None else SparkSession.getActiveSession()
+        spark = self.table.sparkSession if self.table is not None else SparkSession.builder.getOrCreate()
         meta = {"keys": list(self.keys), "default": self.default, "output_col": self.output_col}
         spark.createDataFrame([(json.dumps(meta),)], "meta string").write.mode("overwrite").text(
             os.path.join(path, "meta"))

@@ -32,7 +32,7 @@ from tarmac.operators import encoders as en
 from tarmac.operators.baseline import GroupBaseline, GroupBaselineModel
 from tarmac.operators.boosting import BoostedForests, BoostedForestsModel
 from tarmac.operators.guard import Guard
-from tarmac.session import work_dir
+from tarmac.session import materialize, work_dir
 
 TEXT_FEATURES = ("carrier", "aircraft_type")
 
@@ -123,7 +123,7 @@ class TrainedModel:
 
     # -- storage ---------------------------------------------------------
     def save(self, path: str) -> None:
-        spark = SparkSession.getActiveSession()
+        spark = SparkSession.builder.getOrCreate()
         meta = {
             "preset": self.preset.name, "default": self.default, "learner_kind": self.learner_kind,
             "vocab": {k: list(v) for k, v in self.guard.vocab.items()},
@@ -204,9 +204,29 @@ def encode(data: DataFrame, preset: ModelPreset, lookup: DataFrame | None = None
     return encoder.transform(prepare(data, preset, lookup, means))
 
 
-def fit_model(data: DataFrame, preset: ModelPreset, lookup: DataFrame | None = None) -> TrainedModel:
-    """Fit encoders, learner, guard, baseline and default on the training
-    rows of ``data``."""
+@dataclass
+class TrainingSet:
+    """What all learners of one dataset share: encoded training rows that
+    pass the guard, stored once, and everything fitted besides the learner."""
+
+    encoded: DataFrame
+    encoder: PipelineModel
+    baseline: GroupBaselineModel
+    default: float
+    guard: Guard
+    lookup: DataFrame | None
+    means: list
+
+    def fit(self, preset: ModelPreset) -> TrainedModel:
+        """Fit the preset's learner."""
+        kind, learner = _learner(preset)
+        return TrainedModel(preset, self.encoder, learner.fit(self.encoded), kind, self.baseline, self.default,
+                            self.guard, self.lookup, self.means)
+
+
+def training_set(data: DataFrame, preset: ModelPreset, lookup: DataFrame | None = None) -> TrainingSet:
+    """Fit encoders, guard, baseline and default on the training rows of
+    ``data``, and store the encoded rows for the learners."""
     # Learners checkpoint into the shared folder (forest node ids, boosting
     # state); make sure the session has it registered before fitting.
     work_dir(data.sparkSession)
@@ -231,9 +251,14 @@ def fit_model(data: DataFrame, preset: ModelPreset, lookup: DataFrame | None = N
     # model input over the cluster's cores.
     parallelism = train.sparkSession.sparkContext.defaultParallelism
     encoded = encoder.transform(fit_rows).select("features", preset.target).repartition(parallelism)
-    kind, learner = _learner(preset)
-    fitted = learner.fit(encoded)
+    encoded = materialize(encoded, f"training_rows_{preset.name}")
     baseline = GroupBaseline(tuple(preset.baseline_keys), preset.target, preset.baseline_agg,
                              preset.baseline_quantile).fit(train)
     prepared.unpersist()
-    return TrainedModel(preset, encoder, fitted, kind, baseline, default, guard, lookup, means)
+    return TrainingSet(encoded, encoder, baseline, default, guard, lookup, means)
+
+
+def fit_model(data: DataFrame, preset: ModelPreset, lookup: DataFrame | None = None) -> TrainedModel:
+    """Fit encoders, learner, guard, baseline and default on the training
+    rows of ``data``."""
+    return training_set(data, preset, lookup).fit(preset)

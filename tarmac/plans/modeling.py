@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 import os
+import threading
 import uuid
 from dataclasses import replace
 from datetime import datetime, timezone
@@ -55,7 +56,7 @@ def model_input(spark: SparkSession, data_dir: str, preset: ModelPreset, scope:
     return ds.impeded_ramp_dataset(spark, data_dir, scope)
 
 
-def _lookup(spark: SparkSession, data_dir: str, preset: ModelPreset) -> DataFrame | None:
+def aircraft_lookup(spark: SparkSession, data_dir: str, preset: ModelPreset) -> DataFrame | None:
     if not preset.aircraft_class:
         return None
     from tarmac.operators.extract import aircraft_class_lookup
@@ -232,7 +233,9 @@ def normalize_missing(spark: SparkSession, data_dir: str, scope: RunScope = DEFA
 
 
 # ------------------------------------------------------------- training
-_TRAINED: dict[tuple, tuple[TrainedModel, str]] = {}
+_TRAINED: dict[tuple, tuple[TrainedModel, str, str]] = {}
+_WRITING = threading.Lock()
+"""Held while a table is written that concurrent trainings share."""
 
 
 def model_store(spark: SparkSession) -> str:
@@ -251,28 +254,36 @@ def registry_path(spark: SparkSession) -> str:
 def register_run(spark: SparkSession, run_id: str, registered_model: str) -> None:
     """Record a stored model under the next version number of its name."""
     path, version = registry_path(spark), 1
-    if path_exists(spark, path):
-        own = spark.read.parquet(path).where(F.col("registered_model") == registered_model)
-        version += own.agg(F.max("model_version")).first()[0] or 0
-    now = datetime.now(timezone.utc).replace(tzinfo=None)
-    spark.createDataFrame([(run_id, registered_model, version, now)],
-                          "run_id string, registered_model string, model_version long, start_time timestamp_ntz"
-                          ).write.mode("append").parquet(path)
-
-
-def trained(spark: SparkSession, data_dir: str, preset: ModelPreset, scope: RunScope = DEFAULT_SCOPE
-            ) -> tuple[TrainedModel, str, str]:
+    with _WRITING:
+        if path_exists(spark, path):
+            own = spark.read.parquet(path).where(F.col("registered_model") == registered_model)
+            version += own.agg(F.max("model_version")).first()[0] or 0
+        now = datetime.now(timezone.utc).replace(tzinfo=None)
+        spark.createDataFrame([(run_id, registered_model, version, now)],
+                              "run_id string, registered_model string, model_version long, start_time timestamp_ntz"
+                              ).write.mode("append").parquet(path)
+
+
+def store_model(spark: SparkSession, model: TrainedModel, airport: str) -> tuple[str, str]:
+    """Save a model in the store and register it; returns its folder and run id."""
+    run_id = uuid.uuid4().hex
+    path = os.path.join(model_store(spark), run_id)
+    model.save(path)
+    register_run(spark, run_id, f"{model.preset.registry_name}_{airport}")
+    return path, run_id
+
+
+def trained(spark: SparkSession, data_dir: str, preset: ModelPreset, scope: RunScope = DEFAULT_SCOPE,
+            data: DataFrame | None = None) -> tuple[TrainedModel, str, str]:
     """Fit (once per session and inputs) and store a model; returns the
-    model, its stored folder and its run id."""
+    model, its stored folder and its run id.  ``data`` is the model input,
+    if the caller has it."""
     key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), preset.name, scope)
     if key not in _TRAINED:
-        data = model_input(spark, data_dir, preset, scope)
-        model = fit_model(data, preset.for_airport(scope.airport), _lookup(spark, data_dir, preset))
-        run_id = uuid.uuid4().hex
-        path = os.path.join(model_store(spark), run_id)
-        model.save(path)
-        register_run(spark, run_id, f"{preset.registry_name}_{scope.airport}")
-        _TRAINED[key] = (model, path, run_id)
+        if data is None:
+            data = model_input(spark, data_dir, preset, scope)
+        model = fit_model(data, preset.for_airport(scope.airport), aircraft_lookup(spark, data_dir, preset))
+        _TRAINED[key] = (model, *store_model(spark, model, scope.airport))
     return _TRAINED[key]
 
 
@@ -297,16 +308,18 @@ def append_run_log(spark: SparkSession, metrics: DataFrame, run_id: str, preset:
     """Append metric rows with run id, model, airport and parameters to the
     run log table; a rerun with the same run id replaces its rows, and those
     of other runs stay.  Returns the run's rows as stored."""
-    params = {"n_trees": str(preset.learner_params.get("n_trees")), "test_size": str(scope.test_size),
-              "seed": str(scope.seed), **(extra or {})}
+    settings = {k: str(v) for k, v in preset.learner_params.items() if k != "seed"}
+    params = {"learner": preset.learner, **settings, "test_size": str(scope.test_size), "seed": str(scope.seed),
+              **(extra or {})}
     rows = metrics.select(
         F.lit(run_id).alias("run_id"), F.lit(preset.name).alias("model"), F.lit(scope.airport).alias("airport"),
         "metric_key", "metric_value",
         F.create_map(*[x for k, v in params.items() for x in (F.lit(k), F.lit(v))]).alias("params"),
         F.lit(f"{preset.registry_name}_{scope.airport}").alias("registered_model"),
         F.current_timestamp().cast("timestamp_ntz").alias("logged_at"))
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(
-        run_log_path(spark))
+    with _WRITING:
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(
+            run_log_path(spark))
     return spark.read.parquet(os.path.join(run_log_path(spark), f"run_id={run_id}"))
 
 
@@ -332,8 +345,12 @@ def write_sample(data: DataFrame, preset: ModelPreset, model_path: str) -> DataF
 def train_and_report(spark: SparkSession, data_dir: str, preset: ModelPreset,
                      scope: RunScope = DEFAULT_SCOPE) -> DataFrame:
     """Fit, store, score, report, log, audit and sample one preset."""
-    model, path, run_id = trained(spark, data_dir, preset, scope)
-    data = model_input(spark, data_dir, preset, scope)
+    return report_training(spark, data_dir, preset, scope, model_input(spark, data_dir, preset, scope))
+
+
+def report_training(spark: SparkSession, data_dir: str, preset: ModelPreset, scope: RunScope, data: DataFrame) -> DataFrame:
+    """As ``train_and_report``, over a model input that is already built."""
+    model, path, run_id = trained(spark, data_dir, preset, scope, data)
     scored = materialize(model.score(data), f"scored_{preset.name}")
     metrics = report_for(preset, scored)
     logged = append_run_log(spark, metrics, run_id, preset, scope)
@@ -426,7 +443,7 @@ def feature_matrix(spark: SparkSession, data_dir: str, scope: RunScope = DEFAULT
     parts = []
     for preset in (UNIMPEDED_RAMP, UNIMPEDED_AMA, IMPEDED_AMA, IMPEDED_RAMP):
         data = model_input(spark, data_dir, preset, scope)
-        enc = encode(data, preset, _lookup(spark, data_dir, preset))
+        enc = encode(data, preset, aircraft_lookup(spark, data_dir, preset))
         parts.append(enc.select(F.lit(preset.name).alias("model"), "gufi", "group",
                                 vector_to_array(F.col("features")).alias("features")))
     out = parts[0]
