@@ -10,9 +10,14 @@ addresses have no number to permute: name and domain get keyed names.
 
 from __future__ import annotations
 
+import secrets
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.session import work_dir
+
 ROUNDS = 8
 
 EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]{1,64}+@[\p{L}\p{N}-]{1,63}(?:\.[\p{L}\p{N}-]{1,63})+"
@@ -20,15 +25,15 @@ ADDRESS = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1
 DATE = r"(?<!\d)(?:(?:1[6-9]|2[0-3])\d\d-\d\d-\d\d|\d\d[./]\d\d[./](?:1[6-9]|2[0-3])\d\d)(?!\d)"
 PHONE = r"(?<![\d+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}|(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4})(?!\d)"
 SOCIAL = r"(?<![\d-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\d-])"
-CARD = r"(?<![\d-])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\d-])"
+CARD = r"(?<![\d-])(?:\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}|3[47]\d\d[ -]\d{6}[ -]\d{5})(?![\d-])"
 ANY = "|".join((EMAIL, ADDRESS, DATE, SOCIAL, CARD, PHONE))
 
 
-def permute(left: Column, right: Column, high: Column, low: Column, key: str, kind: str) -> Column:
+def permute(left: Column, right: Column, high: Column, low: Column, key: Column, kind: str) -> Column:
     """Keyed permutation of the pairs of a number below ``high`` and one below ``low``."""
 
     def keyed(number: Column, half: Column, size: Column) -> Column:
-        digest = F.sha2(F.concat_ws("|", F.lit(key), F.lit(kind), number, half, size), 256)
+        digest = F.sha2(F.concat_ws("|", key, F.lit(kind), number, half, size), 256)
         return F.pmod(F.conv(F.substring(digest, 1, 15), 16, 10).cast("long"), size)
 
     def turn(state: Column, number: Column) -> Column:
@@ -45,7 +50,7 @@ def _digits(text: Column) -> Column:
     return F.regexp_replace(text, "[^0-9]", "")
 
 
-def _permute_digits(digits: Column, key: str, kind: str) -> Column:
+def _permute_digits(digits: Column, key: Column, kind: str) -> Column:
     """Another string of as many digits (up to 18)."""
     size = F.length(digits)
     back = F.floor(size / 2).cast("int")
@@ -77,7 +82,7 @@ def _check_digit(payload: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.length(payload)), F.lit(0), add, lambda total: F.pmod(-total, F.lit(10)).cast("string"))
 
 
-def _card(text: Column, key: str) -> Column:
+def _card(text: Column, key: Column) -> Column:
     digits = _digits(text)
     payload = F.substring(digits, F.lit(1), F.length(digits) - 1)
     valid = _check_digit(payload) == F.substring(digits, -1, 1)
@@ -85,7 +90,7 @@ def _card(text: Column, key: str) -> Column:
     return F.when(valid, F.transform(F.array(new), lambda n: _written_like(text, n))[0]).otherwise(text)
 
 
-def _phone(text: Column, key: str) -> Column:
+def _phone(text: Column, key: Column) -> Column:
     """The country code stays: what stands before the first gap, or two digits."""
     digits = _digits(text)
     code = F.when(~text.startswith("+"), 0).otherwise(
@@ -95,7 +100,7 @@ def _phone(text: Column, key: str) -> Column:
     return F.transform(F.array(new), lambda n: _written_like(text, n))[0]
 
 
-def _social(text: Column, key: str) -> Column:
+def _social(text: Column, key: Column) -> Column:
     """898 areas, 99 groups and 9999 serial numbers are valid."""
     digits = _digits(text)
     area, group, serial = (F.substring(digits, start, size).cast("long") for start, size in ((1, 3), (4, 2), (6, 4)))
@@ -111,14 +116,14 @@ def _social(text: Column, key: str) -> Column:
     return F.transform(F.array(new), write)[0]
 
 
-def _address(text: Column, key: str) -> Column:
+def _address(text: Column, key: Column) -> Column:
     part = F.split(text, r"\.")
     new = permute(part[0].cast("int") * 256 + part[1].cast("int"), part[2].cast("int") * 256 + part[3].cast("int"), F.lit(65536), F.lit(65536), key, "address")
     bytes_of = lambda half: (F.shiftright(half, 8), half.bitwiseAND(255))
     return F.transform(F.array(new), lambda pair: F.concat_ws(".", *bytes_of(pair["left"]), *bytes_of(pair["right"])))[0]
 
 
-def _date(text: Column, order: str, key: str) -> Column:
+def _date(text: Column, order: str, key: Column) -> Column:
     """Another day of the same 400 years, of which each has 146,097 = 189 * 773 days;
     null unless ``text`` is a date in this order of year, month and day."""
     at = {c: (order.index(c) + 1, order.count(c)) for c in "yMd"}
@@ -130,12 +135,12 @@ def _date(text: Column, order: str, key: str) -> Column:
     return F.when(day.isNotNull(), written[0])
 
 
-def _email(text: Column, key: str) -> Column:
-    name = lambda part: F.lower(F.conv(F.substring(F.sha2(F.concat(F.lit(f"{key}|email|"), F.lower(part)), 256), 1, 15), 16, 36))
+def _email(text: Column, key: Column) -> Column:
+    name = lambda part: F.lower(F.conv(F.substring(F.sha2(F.concat(key, F.lit("|email|"), F.lower(part)), 256), 1, 15), 16, 36))
     return F.concat(F.lit("u"), name(text), F.lit("@d"), name(F.regexp_extract(text, "@(.*)$", 1)), F.lit(".example"))
 
 
-def _pseudonym(text: Column, key: str) -> Column:
+def _pseudonym(text: Column, key: Column) -> Column:
     return (
         F.when(text.contains("@"), _email(text, key))
         .when(text.rlike(r"^\d+(\.\d+){3}$"), _address(text, key))
@@ -152,20 +157,37 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     """Replace personal data in ``text``; all other columns and rows stay.
 
     Numbers that fail their format's check (a card's check digit, a day that
-    no month has) are not personal data and stay.  Null stays null.
+    no month has) are not personal data and stay.  Null stays null.  The key
+    reaches the tasks as data, so that query plans and event logs don't show it.
     """
+    if not key:
+        raise ValueError("pseudonyms need a secret key")
+    held = f"key_{uuid.uuid4().hex}"
+    table = docs.sparkSession.createDataFrame([(key,)], f"{held} string")
     text = F.col("text")
     parts = F.zip_with(
         F.split(text, ANY, -1),
         F.regexp_extract_all(text, F.lit(ANY), F.lit(0)),
-        lambda gap, match: F.concat(gap, F.coalesce(_pseudonym(match, key), F.lit(""))),
+        lambda gap, match: F.concat(gap, F.coalesce(_pseudonym(match, F.col(held)), F.lit(""))),
     )
-    return docs.withColumn("text", F.when(text.rlike(ANY), F.array_join(parts, "")).otherwise(text))
+    replaced = F.when(text.rlike(ANY), F.array_join(parts, "")).otherwise(text)
+    return docs.join(F.broadcast(table)).withColumn("text", replaced).drop(held)  # one row holds the key
 
 
 def session_key(spark: SparkSession) -> str:
-    """The secret key, from the session setting ``spark.tarmac.pseudonymKey``."""
-    return spark.conf.get("spark.tarmac.pseudonymKey", "no secret: set spark.tarmac.pseudonymKey")
+    """The secret key: the first line of the file that the session setting
+    ``spark.tarmac.pseudonymKeyFile`` names.  Without the setting, a random
+    key is made once and kept in the shared working folder, so that later
+    runs there give equal values equal pseudonyms."""
+    path = spark.conf.get("spark.tarmac.pseudonymKeyFile", None)
+    if not path:
+        path = f"{work_dir(spark)}/pseudonym-key"
+        made = spark.createDataFrame([(secrets.token_hex(32),)], "key string")
+        made.coalesce(1).write.mode("ignore").text(path)
+    line = spark.read.text(path).first()
+    if line is None or not line[0].strip():
+        raise ValueError(f"{path} holds no key")
+    return line[0].strip()
 
 
 def corpus_pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:
