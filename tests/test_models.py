@@ -97,7 +97,7 @@ def test_validation_loads_and_never_fits(spark, sf_mid, monkeypatch):
     rows = modeling.validate_stored_model(spark, sf_mid).collect()
     assert rows and all(r.metric_key.endswith("_test") for r in rows)
     with pytest.raises(LookupError, match="train one first"):
-        modeling.validate_stored_model(spark, sf_mid, scope=RunScope(airport="KQRV"))
+        modeling.validate_stored_model(spark, sf_mid, scope=RunScope(airport="NONE"))
 
 
 def test_run_log_keeps_other_runs(spark):
