@@ -16,6 +16,7 @@ import os
 from dataclasses import dataclass, field, replace
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import (
     GBTRegressionModel,
     GBTRegressor,
@@ -106,17 +107,23 @@ class TrainedModel:
         return f"predicted_{self.preset.name}"
 
     def raw_predictions(self, df: DataFrame) -> DataFrame:
-        enc = self.encoder.transform(prepare(df, self.preset, self.lookup, self.means))
-        return self.learner.transform(enc)
+        """The columns of ``df`` with the learner's ``prediction``.
+
+        A row passes through up to a thousand trees, so rows are dealt over
+        all cores however few files they come from.
+        """
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        encoded = self.encoder.transform(prepare(df, self.preset, self.lookup, self.means)).select(*df.columns, "features")
+        # Trees look features up by position, which is faster in dense vectors.
+        rows = encoded.repartition(cores).withColumn("features", array_to_vector(vector_to_array("features")))
+        return self.learner.transform(rows).select(*df.columns, "prediction")
 
     def score(self, df: DataFrame) -> DataFrame:
         """Every input row with the guarded prediction, the baseline and the
         missing-core flag.  Feature columns are looked up by name, so input
         column order does not matter."""
         original = df.columns
-        with_raw = self.raw_predictions(df).withColumnRenamed("prediction", "_raw")
-        restored = with_raw.select(*[F.col(c) for c in original], F.col("_raw"))
-        guarded = self.guard.apply(restored, "_raw", self.prediction_col)
+        guarded = self.guard.apply(self.raw_predictions(df).withColumnRenamed("prediction", "_raw"), "_raw", self.prediction_col)
         guarded = guarded.select(*[F.col(c) for c in original], self.prediction_col, "missing_core_features",
                                  "guarded")
         return self.baseline.transform(guarded)

@@ -82,6 +82,11 @@ def test_trained_ramp_model(spark, sf_mid):
     assert audit["missing"].fraction == 1.0
 
 
+def test_scoring_is_dealt_over_all_cores(spark, sf_mid):
+    model, data = modeling.trained(spark, sf_mid, modeling.UNIMPEDED_RAMP)[0], modeling.model_input(spark, sf_mid, modeling.UNIMPEDED_RAMP, modeling.DEFAULT_SCOPE)
+    assert model.raw_predictions(data.coalesce(1)).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
 def test_impeded_models_beat_baseline(spark, sf_mid):
     metrics = {r.metric_key: r.metric_value for r in modeling.train_impeded_ramp(spark, sf_mid).collect()}
     assert metrics["mean_absolute_error_test"] <= metrics["baseline_mean_absolute_error_test"] * 1.1
