@@ -1,3 +1,4 @@
+from dataclasses import replace
 from datetime import datetime
 
 import pytest
@@ -87,6 +88,21 @@ def test_scoring_is_dealt_over_all_cores(spark, sf_mid):
     assert model.raw_predictions(data.coalesce(1)).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
 
 
+def test_equal_features_of_a_key_are_predicted_once(spark, sf_mid):
+    class Counting:
+        def transform(self, df):
+            self.rows = df.count()
+            return df.withColumn("prediction", F.lit(1.0))
+
+    model, data = modeling.trained(spark, sf_mid, modeling.UNIMPEDED_RAMP)[0], modeling.model_input(spark, sf_mid, modeling.UNIMPEDED_RAMP, modeling.DEFAULT_SCOPE)
+    counting, twice = Counting(), data.unionByName(data)
+    scored = replace(model, learner=counting).score(twice, "gufi")
+    assert counting.rows == data.count()
+    assert scored.select(data.columns).exceptAll(twice).isEmpty() and scored.count() == twice.count()
+    same = model.score(data, "gufi").select("gufi", model.prediction_col)
+    assert same.exceptAll(model.score(data).select("gufi", model.prediction_col)).isEmpty()
+
+
 def test_impeded_models_beat_baseline(spark, sf_mid):
     metrics = {r.metric_key: r.metric_value for r in modeling.train_impeded_ramp(spark, sf_mid).collect()}
     assert metrics["mean_absolute_error_test"] <= metrics["baseline_mean_absolute_error_test"] * 1.1
