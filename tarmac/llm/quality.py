@@ -1,129 +1,151 @@
 """Quality rules: repetition within a text, and perplexity under an n-gram
 model of the whole corpus.
 
-The model is a modified Kneser-Ney model of characters.  Characters fall into
-a small alphabet (letters, and classes of capitals, digits, marks and
-non-ASCII bytes), so the number of different n-grams has a fixed bound and the
-finished model can be sent to every task.  Spark counts the n-grams of all
-documents.  Per language, the spread of all documents' scores sets an upper
-and a lower limit: text far less predictable than its language is noise, text
-far more predictable is repetition, tables or capitals.
+The model is a modified Kneser-Ney model of characters, in any script.  Spark
+counts the n-grams of all documents and works out their probabilities; their
+number grows with the corpus.  The most frequent ones are sent to every task
+as a sorted array of hashes, and each text's other n-grams are joined with the
+rest of the model.  Per language, the spread of all documents' scores sets an
+upper and a lower limit: text far less predictable than its language is noise,
+text far more predictable is repetition, tables or capitals.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.llm import text
 from tarmac.session import materialize
 
-ORDER = 4
+ORDER = 5
 REPEAT_WIDTH = 5
+COMMON = 1 << 20
+"""Most n-grams that are sent to every task."""
+HELD = 1 << 19
+"""Different n-grams that a task adds up before it hands them on."""
+NAT = 1_000_000
+"""Log probabilities are whole millionths, so that sums don't depend on their order."""
 
-LETTERS = 34
-"""Size of the alphabet: white space and each small letter have their own
-code; capitals, line ends, digits, stops, other punctuation, symbols and
-non-ASCII bytes are classes."""
+SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 
 
-def _alphabet() -> np.ndarray:
-    codes = np.full(256, 32)
-    codes[128:] = 33
-    codes[[9, 11, 12, 13, 32]] = 0
-    codes[97:123] = np.arange(1, 27)
-    codes[65:91] = 27
-    codes[10] = 28
-    codes[48:58] = 29
-    codes[list(b".,")] = 30
-    codes[list(b";:'\"!?()-")] = 31
-    return codes
+def _letters(block: text.Block) -> tuple[np.ndarray, np.ndarray]:
+    """Every character of a block as the number that its UTF-8 bytes form,
+    and for each document the number of characters before it."""
+    lead = (block.data & 0xC0) != 0x80
+    lead[block.offsets[:-1][np.diff(block.offsets) > 0]] = True
+    starts = np.flatnonzero(lead)
+    sizes = np.diff(starts, append=len(block.data))
+    letters = block.data[starts].astype(np.uint32)
+    for k in range(1, 4):
+        longer = np.flatnonzero(sizes > k)
+        letters[longer] = letters[longer] << np.uint32(8) | block.data[starts[longer] + k]
+    return letters, np.searchsorted(starts, block.offsets)
 
 
-ALPHABET = _alphabet()
-SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
+def _names(letters: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the n-grams within documents begin, and their hashes."""
+    at = np.flatnonzero(text.inside_rows(bounds, ORDER))
+    return at, text.windows(text.mix(letters.astype(np.uint64)), ORDER)[at].view(np.int64)
+
 
+def _add_up(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+    """One entry for each different n-gram of several counts."""
+    names, grams, uses = (np.concatenate(column) for column in zip(*parts, strict=True))
+    order = np.argsort(names)
+    first = np.flatnonzero(np.diff(names[order], prepend=names[order[0]] - 1))
+    return names[order[first]], grams[order[first]], np.add.reduceat(uses[order], first)
 
-def _grams(block: text.Block) -> tuple[np.ndarray, np.ndarray]:
-    """Number of the n-gram that begins at each byte, and whether it lies in one document."""
-    codes = ALPHABET[block.data]
-    count = max(0, len(codes) - ORDER + 1)
-    grams = np.zeros(count, np.int64)
-    for k in range(ORDER):
-        grams = grams * LETTERS + codes[k : k + count]
-    return grams, text.inside_rows(block.offsets, ORDER)
+
+def _counted(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+    names, grams, uses = _add_up(parts)
+    grams = pa.FixedSizeBinaryArray.from_buffers(pa.binary(4 * ORDER), len(names), [None, pa.py_buffer(grams.tobytes())])
+    return pa.RecordBatch.from_arrays([pa.array(names), grams.cast(pa.binary()), pa.array(uses)], ["name", "gram", "uses"])
 
 
 def count_ngrams(docs: DataFrame) -> DataFrame:
-    """``gram, uses`` over the whole texts of all documents."""
+    """``name, gram, uses`` over the whole texts of all documents: a hash, four
+    bytes for each character, and how often the n-gram occurs."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        uses = np.zeros(LETTERS**ORDER, np.int64)
+        parts, held = [], 0
         for batch in batches:
             for block in text.blocks(batch.column("text")):
-                grams, inside = _grams(block)
-                uses += np.bincount(grams[inside], minlength=len(uses))
-        seen = np.flatnonzero(uses)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(uses[seen])], ["gram", "uses"])
-
-    counted = docs.select(F.col("text").cast("string")).mapInArrow(count, "gram long, uses long")
-    return counted.groupBy("gram").agg(F.sum("uses").alias("uses"))
-
-
-@dataclass
-class KneserNey:
-    """Sorted n-gram numbers of each order with their discounted shares, and
-    the weight that each context leaves to the next lower order."""
-
-    grams: list[np.ndarray]
-    shares: list[np.ndarray]
-    contexts: list[np.ndarray]
-    weights: list[np.ndarray]
-
-    @classmethod
-    def fit(cls, grams: np.ndarray, uses: np.ndarray) -> KneserNey:
-        order = np.argsort(grams)
-        grams, uses = grams[order], uses[order]
-        model = cls([], [], [], [])
-        for size in range(ORDER, 0, -1):
-            discount = cls._discounts(uses)[np.minimum(uses, 3)]
-            contexts, owner = np.unique(grams // LETTERS, return_inverse=True)
-            totals = np.bincount(owner, uses, len(contexts))
-            model.grams.insert(0, grams)
-            model.shares.insert(0, (uses - discount) / totals[owner])
-            model.contexts.insert(0, contexts)
-            model.weights.insert(0, np.bincount(owner, discount, len(contexts)) / totals)
-            # A lower order counts in how many different places an n-gram continues a text.
-            grams, uses = np.unique(grams % LETTERS ** (size - 1), return_counts=True)
-        return model
-
-    @staticmethod
-    def _discounts(uses: np.ndarray) -> np.ndarray:
-        """What is taken from n-grams seen 0, 1, 2, and 3 or more times."""
-        n1, n2, n3, n4 = (max(1, int((uses == k).sum())) for k in (1, 2, 3, 4))
-        y = n1 / (n1 + 2 * n2)
-        found = np.array([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3])
-        return np.clip(found, [0, 0.1, 0.1, 0.1], [0, 0.9, 1.9, 2.9])
-
-    def log_probabilities(self) -> np.ndarray:
-        """Natural log probability of the last character of every n-gram, seen or not."""
-        table = np.full(1, 1 / LETTERS)
-        for size, (grams, shares, contexts, weights) in enumerate(zip(self.grams, self.shares, self.contexts, self.weights, strict=True)):
-            left = np.ones(LETTERS**size)
-            left[contexts] = weights
-            lower = np.full(LETTERS, 1 / LETTERS) if size == 0 else np.tile(table, LETTERS)
-            table = np.repeat(left, LETTERS) * lower
-            table[grams] += shares
-        return np.log(table).astype(np.float32)
-
-
-def _measure(block: text.Block, scores: np.ndarray) -> dict[str, np.ndarray]:
-    """All figures of the documents of a block."""
+                letters, bounds = _letters(block)
+                at, names = _names(letters, bounds)
+                if not len(at):
+                    continue
+                names, first, uses = np.unique(names, return_index=True, return_counts=True)
+                parts.append((names, letters[at[first][:, None] + np.arange(ORDER)], uses))
+                held += len(names)
+                if held > HELD:
+                    parts = [_add_up(parts)]
+                    held = len(parts[0][0])
+                if held > HELD // 2 and len(parts) == 1:
+                    yield _counted(parts)
+                    parts, held = [], 0
+        if parts:
+            yield _counted(parts)
+
+    counted = docs.select(F.col("text").cast("string")).mapInArrow(count, "name long, gram binary, uses long")
+    return counted.groupBy("name", "gram").agg(F.sum("uses").alias("uses"))
+
+
+def _discounts(grams: DataFrame) -> list[float]:
+    """What is taken from n-grams seen once, twice, and more often.
+
+    A text is judged by a model that has read it.  What was seen once was seen
+    in that text alone, so it says nothing about others and is taken whole.
+    """
+    n1, n2, n3, n4 = (max(1, n) for n in grams.agg(*(F.count_if(F.col("uses") == k) for k in (1, 2, 3, 4))).first())
+    y = n1 / (n1 + 2 * n2)
+    return [1.0, min(1.9, max(0.1, 2 - 3 * y * n3 / n2)), min(2.9, max(0.1, 3 - 4 * y * n4 / n3))]
+
+
+def ngram_costs(counted: DataFrame) -> DataFrame:
+    """``name, uses, cost`` of every n-gram: the negative log probability of
+    its last character after the others, in millionths."""
+    levels = [counted]
+    for _ in range(ORDER - 1):
+        # A lower order counts in how many different places an n-gram continues a text.
+        shorter = F.expr("substring(gram, 5)").alias("gram")
+        levels.append(materialize(levels[-1].select(shorter).groupBy("gram").agg(F.count("*").alias("uses")), "shorter-ngrams"))
+    lower = None
+    for size, level in enumerate(reversed(levels), 1):
+        once, twice, more = _discounts(level)
+        taken = F.when(F.col("uses") == 1, once).when(F.col("uses") == 2, twice).otherwise(more)
+        context = Window.partitionBy(F.expr(f"substring(gram, 1, {4 * size - 4})"))
+        total = F.sum("uses").over(context)
+        level = level.withColumns({"share": (F.col("uses") - taken) / total, "left": F.sum(taken).over(context) / total})
+        if lower is None:
+            level = level.withColumn("below", 1 / F.lit(max(1, level.count())))
+        else:
+            below = lower.select(F.col("gram").alias("end"), F.col("chance").alias("below"))
+            level = level.join(below, F.expr("substring(gram, 5)") == F.col("end"))
+        lower = level.withColumn("chance", F.col("share") + F.col("left") * F.col("below"))
+    return lower.select("name", "uses", F.round(-NAT * F.log("chance")).cast("long").alias("cost"))
+
+
+def _split_common(costs: DataFrame) -> tuple[pa.Table, DataFrame]:
+    """The most frequent n-grams, sorted by hash, and all others."""
+    step = F.floor(8 * F.log2("uses"))
+    lowest, total = 0, 0
+    for row in sorted(costs.groupBy(step.alias("step")).count().collect(), reverse=True):  # at most 8 * 64 rows
+        total += row["count"]
+        if total > COMMON:
+            lowest = row["step"] + 1
+            break
+    return costs.where(step >= lowest).select("name", "cost").toArrow().sort_by("name"), costs.where(step < lowest)
+
+
+def _measure(block: text.Block, common: np.ndarray, costs: np.ndarray) -> dict[str, np.ndarray]:
+    """All figures of the documents of a block, given the sorted hashes of
+    common n-grams and their costs."""
     starts, ends, bounds = block.words(text.NOT_SPACE)
     hashed = block.hasher()
     words = hashed(starts, ends)
@@ -154,25 +176,28 @@ def _measure(block: text.Block, scores: np.ndarray) -> dict[str, np.ndarray]:
     again = np.ones(len(names), bool)
     again[earliest] = False
 
-    grams, inside = _grams(block)
-    logs = np.zeros(len(block.data))
-    logs[: len(grams)] = np.where(inside, scores[grams], 0)
-    letters = np.maximum(0, np.diff(block.offsets) - ORDER + 1)
-    totals = np.diff(np.concatenate(([0], np.cumsum(logs)))[block.offsets])
+    letters, edges = _letters(block)
+    at, names = _names(letters, edges)
+    within = np.searchsorted(at, edges)
+    place = np.minimum(np.searchsorted(common, names), max(0, len(common) - 1))
+    known = common[place] == names if len(common) else np.zeros(len(names), bool)
+    cost = np.where(known, costs[place], 0) if len(common) else np.zeros(len(names), np.int64)
     return {
         "n_words": np.diff(bounds),
         "word_chars": text.sums_by_row(characters & in_word, block.offsets),
         "n_symbols": text.sums_by_row(SYMBOL[block.data], block.offsets),
         "n_dup_lines": np.bincount(owner[again], minlength=block.rows),
         "n_repeat_words": text.sums_by_row(repeats, bounds),
-        "n_letters": letters,
-        "surprise": np.where(letters > 0, -totals / np.maximum(1, letters), np.nan),
+        "n_letters": np.diff(within),
+        "cost": text.sums_by_row(cost, within),
+        "n_rare": text.sums_by_row(~known, within),
+        "rare": names[~known],
     }
 
 
 SALTS = 64
 """Parts into which the documents of one language are dealt for the join."""
-COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_letters"]
+COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_letters", "cost"]
 
 
 def judge_quality(docs: DataFrame, spread: float = 2.0, noise: float = 2.0, floor: float = 0.04) -> DataFrame:
@@ -192,23 +217,28 @@ def judge_quality(docs: DataFrame, spread: float = 2.0, noise: float = 2.0, floo
     a language of their own.  Other columns are ignored.
     """
     docs = docs.select("doc_id", F.col("text").cast("string"), F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("lang"))
-    counted = count_ngrams(docs).toArrow()  # at most LETTERS ** ORDER rows
-    model = KneserNey.fit(counted["gram"].to_numpy().astype(np.int64), counted["uses"].to_numpy().astype(np.int64))
-    shared = docs.sparkSession.sparkContext.broadcast(model.log_probabilities())
+    costs = materialize(ngram_costs(materialize(count_ngrams(docs), "ngram-counts")), "ngram-costs")
+    common, others = _split_common(costs)
+    shared = docs.sparkSession.sparkContext.broadcast((common["name"].to_numpy(), common["cost"].to_numpy()))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            parts = [_measure(block, shared.value) for block in text.blocks(batch.column("text"))]
-            columns = {name: np.concatenate([part[name] for part in parts]) for name in [*COUNTS, "surprise"]}
-            arrays = [pa.array(columns[name], pa.int64()) for name in COUNTS] + [pa.array(columns["surprise"], from_pandas=True)]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("lang"), *arrays], ["doc_id", "lang", *COUNTS, "surprise"])
+            parts = [_measure(block, *shared.value) for block in text.blocks(batch.column("text"))]
+            columns = {name: np.concatenate([part[name] for part in parts]) for name in [*COUNTS, "n_rare", "rare"]}
+            ends = np.concatenate(([0], np.cumsum(columns["n_rare"]))).astype(np.int32)
+            arrays = [pa.array(columns[name], pa.int64()) for name in COUNTS] + [pa.ListArray.from_arrays(pa.array(ends), pa.array(columns["rare"]))]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("lang"), *arrays], ["doc_id", "lang", *COUNTS, "rare"])
 
     kind = dict(docs.dtypes)["doc_id"]
-    scored = docs.mapInArrow(score, f"doc_id {kind}, lang string, {', '.join(f'{name} long' for name in COUNTS)}, surprise double")
+    figures = docs.mapInArrow(score, f"doc_id {kind}, lang string, {', '.join(f'{name} long' for name in COUNTS)}, rare array<long>")
+    figures = materialize(figures.withColumn("row", F.monotonically_increasing_id()), "quality-figures")
+    rest = figures.select("row", F.explode("rare").alias("name")).join(others.select("name", F.col("cost").alias("more")), "name")
+    scored = figures.drop("rare").join(rest.groupBy("row").agg(F.sum("more").alias("more")), "row", "left")
+    surprise = F.try_divide(F.col("cost") + F.coalesce("more", F.lit(0)), NAT * F.col("n_letters"))
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    scored = materialize(scored.withColumn("base_failed", failed), "quality-scores")
+    scored = materialize(scored.withColumns({"surprise": surprise, "base_failed": failed}), "quality-scores")
     quartiles = F.percentile_approx("surprise", [0.25, 0.5, 0.75], 10000)
     limits = scored.where("not base_failed").groupBy("lang").agg(quartiles.alias("q"))
     width = F.greatest(spread * (F.col("q")[2] - F.col("q")[0]), F.lit(floor)) + noise / F.sqrt("n_letters")

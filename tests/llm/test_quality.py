@@ -5,7 +5,8 @@ import re
 
 import numpy as np
 
-from tarmac.llm.quality import LETTERS, ORDER, KneserNey, judge_quality
+from tarmac.llm import quality
+from tarmac.llm.quality import NAT, ORDER, count_ngrams, judge_quality, ngram_costs
 
 
 def expected(text):
@@ -42,8 +43,48 @@ def test_empty_table(spark):
     assert judge_quality(spark.createDataFrame([], "doc_id long, text string, lang string")).count() == 0
 
 
-def test_model_is_a_distribution():
-    rng = np.random.default_rng(1)
-    grams = np.unique(rng.integers(0, LETTERS**ORDER, 5000))
-    table = np.exp(KneserNey.fit(grams, rng.integers(1, 9, len(grams))).log_probabilities().astype(float))
-    assert np.allclose(table.reshape(-1, LETTERS).sum(axis=1), 1, atol=1e-5)
+def test_model_is_a_distribution(spark):
+    rng = random.Random(1)
+    texts = ["".join(rng.choices("aяб", [3, 2, 2], k=3000)) for _ in range(6)]
+    counted = count_ngrams(spark.createDataFrame([(t,) for t in texts], "text string"))
+    grams = {r["name"]: bytes(r["gram"]) for r in counted.collect()}
+    assert len(grams) == 3**ORDER  # so the chances after each context must add up to one
+    sums = {}
+    for row in ngram_costs(counted).collect():
+        context = grams[row["name"]][:-4]
+        sums[context] = sums.get(context, 0) + np.exp(-row["cost"] / NAT)
+    assert np.allclose(list(sums.values()), 1, atol=1e-5)
+
+
+def cyrillic(rng, size):
+    """Made-up words of Cyrillic syllables."""
+    return " ".join("".join(rng.choices(["при", "ста", "но", "ве", "ль", "ка"], k=rng.randint(1, 3))) for _ in range(size))
+
+
+def cyrillic_corpus():
+    """Texts of syllables, then five of them with their letters in random
+    order and all spaces in place."""
+    rng = random.Random(5)
+    clean = [cyrillic(rng, rng.randint(60, 300)) for _ in range(100)]
+    noise = []
+    for body in clean[:5]:
+        letters = body.replace(" ", "")
+        mixed = iter(rng.sample(letters, len(letters)))
+        noise.append("".join(c if c == " " else next(mixed) for c in body))
+    return clean + noise
+
+
+def test_noise_in_another_script_is_rejected(spark):
+    texts = cyrillic_corpus()
+    docs = spark.createDataFrame([(i, t, "ru") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    kept = {r["doc_id"] for r in judge_quality(docs.repartition(3)).where("kept").collect()}
+    assert kept == set(range(100))
+
+
+def test_rare_ngrams_count_as_much_as_common_ones(spark, monkeypatch):
+    texts = [*cyrillic_corpus(), "a\x00b " * 12, None]
+    docs = spark.createDataFrame([(i % 90, t, "ru") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    whole = sorted(map(str, judge_quality(docs).collect()))
+    monkeypatch.setattr(quality, "COMMON", 50)
+    monkeypatch.setattr(quality, "HELD", 100)
+    assert sorted(map(str, judge_quality(docs).collect())) == whole
