@@ -43,6 +43,10 @@ RING = 16
 """Segments in a row that are compared, as 256 bits, before whole sets are."""
 INDEX_ROWS = 50_000
 """Index rows that one task compares, on average."""
+PACKED_KEYS = 500_000
+"""Index keys that a task packs at a time."""
+RANGE_SHINGLES = 1_000_000
+"""Shingles whose index keys one range of keys holds, on average."""
 KEY_ROWS = 10_000
 """Rows of one key above which they are dealt over several tasks."""
 
@@ -147,9 +151,48 @@ def _sketches(docs: DataFrame, width: int) -> DataFrame:
     return docs.mapInArrow(sketch, "doc_id long, n_shingles long, print long")
 
 
-def _index(docs: DataFrame, width: int, percent: int, wanted: Broadcast, shared: Broadcast | None = None) -> DataFrame:
-    """Index keys of the documents in the bitmap ``wanted``; with a bitmap of
-    shared keys only those keys, with their rings."""
+def _shared_keys(docs: DataFrame, width: int, percent: int, wanted: Broadcast, ranges: int) -> DataFrame:
+    """``key, count`` of the index keys that several documents in the bitmap
+    ``wanted`` have.  Most keys are unique, so they travel as packed arrays,
+    one for each range of keys, and not as rows."""
+    borders = _edges(ranges)[1:-1]
+
+    def pack(found: list[np.ndarray]) -> pa.RecordBatch:
+        keys, uses = np.unique(np.concatenate(found), return_counts=True)
+        cuts = np.searchsorted(keys, borders)
+        packed = [[part.tobytes() for part in np.split(column, cuts)] for column in (keys, uses.astype(np.int32))]
+        batch = pa.RecordBatch.from_arrays([pa.array(range(ranges), pa.int64()), *(pa.array(c, pa.binary()) for c in packed)], ["range", "keys", "uses"])
+        return batch.filter(pa.array([len(part) > 0 for part in packed[0]]))
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, held = [], 0
+        for batch in batches:
+            mask = sieve.passes(wanted, batch.column("hash").to_numpy())
+            for _, own in shingle_sets(batch.column("text"), width, mask):
+                if len(own):
+                    found.append(segment_keys(own, percent)[0])
+                    held += len(found[-1])
+                if held >= PACKED_KEYS:
+                    yield pack(found)
+                    found, held = [], 0
+        if found:
+            yield pack(found)
+
+    def count(table: pa.Table) -> pa.Table:
+        keys = np.frombuffer(b"".join(table["keys"].to_pylist()), np.int64)
+        uses = np.frombuffer(b"".join(table["uses"].to_pylist()), np.int32)
+        order = np.argsort(keys)
+        keys = keys[order]
+        first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
+        totals = np.add.reduceat(uses[order], first, dtype=np.int64)
+        return pa.table({"key": keys[first[totals > 1]], "count": totals[totals > 1]})
+
+    return docs.mapInArrow(deal, "range long, keys binary, uses binary").groupBy("range").applyInArrow(count, "key long, count long")
+
+
+def _index(docs: DataFrame, width: int, percent: int, wanted: Broadcast, shared: Broadcast) -> DataFrame:
+    """Index keys of the documents in the bitmap ``wanted``, if they are in
+    the bitmap of shared keys, with their rings."""
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -159,17 +202,15 @@ def _index(docs: DataFrame, width: int, percent: int, wanted: Broadcast, shared:
             for row, own in shingle_sets(batch.column("text"), width, mask):
                 if len(own):
                     keys, rings, limits = segment_keys(own, percent)
-                    if shared is not None:
-                        kept = sieve.passes(shared, keys)
-                        keys, rings, limits = keys[kept], rings[kept], limits[kept]
-                    found.append((keys.view(np.int64), np.full(len(keys), ids[row]), limits, rings.view(np.int64)) if shared else (keys.view(np.int64),))
+                    kept = sieve.passes(shared, keys)
+                    found.append((keys[kept].view(np.int64), np.full(int(kept.sum()), ids[row]), limits[kept], rings[kept].view(np.int64)))
                 if len(found) >= 250:
                     yield _index_batch(found)
                     found = []
             if found:
                 yield _index_batch(found)
 
-    return docs.mapInArrow(index, "key long" if shared is None else INDEX_COLUMNS)
+    return docs.mapInArrow(index, INDEX_COLUMNS)
 
 
 INDEX_COLUMNS = "key long, doc_id long, limit long, ring0 long, ring1 long, ring2 long, ring3 long"
@@ -177,9 +218,8 @@ INDEX_COLUMNS = "key long, doc_id long, limit long, ring0 long, ring1 long, ring
 
 def _index_batch(found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
     columns = [np.concatenate(parts) for parts in zip(*found, strict=True)]
-    if len(columns) > 1:
-        columns[3:] = columns[3].T.copy()
-    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], [c.split()[0] for c in INDEX_COLUMNS.split(", ")][: len(columns)])
+    columns[3:] = columns[3].T.copy()
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], [c.split()[0] for c in INDEX_COLUMNS.split(", ")])
 
 
 def _chains(table: pa.Table) -> pa.Table:
@@ -299,8 +339,8 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     members = materialize(members.select("doc_id", "first", "copies").distinct(), "equal-members")
     hashed = docs.where("doc_id is not null").withColumn("hash", F.xxhash64("doc_id"))
     distinct = sieve.build(equal, F.xxhash64("first"))
-    shared = _index(hashed, width, percent, distinct).groupBy("key").count().where("count > 1")
-    shared = materialize(shared, "shared-keys")
+    ranges = 1 + (equal.agg(F.sum("n_shingles")).first()[0] or 0) // RANGE_SHINGLES
+    shared = materialize(_shared_keys(hashed, width, percent, distinct, ranges), "shared-keys")
     entries = _deal_keys(_index(hashed, width, percent, distinct, sieve.build(shared, F.col("key"))), shared)
     close = entries.groupBy("home", "low", "high").applyInArrow(_chains, "a long, b long")
     clusters = materialize(components(close), "clusters")

@@ -4,9 +4,11 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from tarmac.llm import near_duplicates
+from tarmac.llm import near_duplicates, sieve
 from tarmac.llm.components import components
 from tarmac.llm.near_duplicates import near_duplicate_groups
 
@@ -105,3 +107,20 @@ def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(0, 60)] + [(100, i) for i in range(101, 150)] + [(200, 200), (None, 3)]
     found = components(spark.createDataFrame(edges, "a long, b long")).collect()
     assert {row["node"]: row["component"] for row in found} == {**dict.fromkeys(range(61), 0), **dict.fromkeys(range(100, 150), 100)}
+
+
+@pytest.mark.parametrize("ranges", [1, 7])
+def test_shared_index_keys(spark, monkeypatch, ranges):
+    """The packed arrays hold every index key as often as documents have it."""
+    monkeypatch.setattr(near_duplicates, "PACKED_KEYS", 100)
+    rng = random.Random(4)
+    base = [f"w{rng.randint(0, 500)}" for _ in range(60)]
+    texts = [" ".join(base[:at] + ["new"] + base[at + 1 :]) for at in range(0, 60, 6)] + [" ".join(base)] * 3 + ["", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("hash", F.xxhash64("doc_id"))
+    everything = sieve.build(docs, F.col("hash"))
+    uses = Counter()
+    for _, own in near_duplicates.shingle_sets(pa.array(texts), 3):
+        if len(own):
+            uses.update(near_duplicates.segment_keys(own, 90)[0].view("int64").tolist())
+    found = near_duplicates._shared_keys(docs.repartition(3), 3, 90, everything, ranges).collect()
+    assert sorted(map(tuple, found)) == sorted((key, n) for key, n in uses.items() if n > 1)
