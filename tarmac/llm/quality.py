@@ -143,9 +143,36 @@ def _split_common(costs: DataFrame) -> tuple[pa.Table, DataFrame]:
     return costs.where(step >= lowest).select("name", "cost").toArrow().sort_by("name"), costs.where(step < lowest)
 
 
-def _measure(block: text.Block, common: np.ndarray, costs: np.ndarray) -> dict[str, np.ndarray]:
+def _slots(names: np.ndarray, bits: int) -> np.ndarray:
+    """The first ``bits`` bits of signed hashes, in the order of the hashes."""
+    return (names >> np.int64(64 - bits)) + np.int64(1 << (bits - 1))
+
+
+class _Places:
+    """Where values belong among sorted hashes, as ``np.searchsorted`` says.
+
+    Hashes are spread evenly, so their first bits lead to the place or close
+    to it, with far fewer steps through memory than a binary search takes.
+    """
+
+    def __init__(self, hashes: np.ndarray):
+        self.bits = len(hashes).bit_length() + 1
+        self.hashes = np.append(hashes, np.iinfo(np.int64).max)
+        self.first = np.zeros((1 << self.bits) + 1, np.int32)
+        np.cumsum(np.bincount(_slots(hashes, self.bits), minlength=1 << self.bits), out=self.first[1:])
+
+    def find(self, values: np.ndarray) -> np.ndarray:
+        places = self.first[_slots(values, self.bits)]
+        behind = np.flatnonzero(self.hashes[places] < values)
+        while len(behind):
+            places[behind] += 1
+            behind = behind[self.hashes[places[behind]] < values[behind]]
+        return places
+
+
+def _measure(block: text.Block, common: np.ndarray, costs: np.ndarray, places: _Places) -> dict[str, np.ndarray]:
     """All figures of the documents of a block, given the sorted hashes of
-    common n-grams and their costs."""
+    common n-grams, their costs and the way to find them."""
     starts, ends, bounds = block.words(text.NOT_SPACE)
     hashed = block.hasher()
     words = hashed(starts, ends)
@@ -179,7 +206,7 @@ def _measure(block: text.Block, common: np.ndarray, costs: np.ndarray) -> dict[s
     letters, edges = _letters(block)
     at, names = _names(letters, edges)
     within = np.searchsorted(at, edges)
-    place = np.minimum(np.searchsorted(common, names), max(0, len(common) - 1))
+    place = np.minimum(places.find(names), max(0, len(common) - 1))
     known = common[place] == names if len(common) else np.zeros(len(names), bool)
     cost = np.where(known, costs[place], 0) if len(common) else np.zeros(len(names), np.int64)
     return {
@@ -222,10 +249,11 @@ def judge_quality(docs: DataFrame, spread: float = 2.0, noise: float = 2.0, floo
     shared = docs.sparkSession.sparkContext.broadcast((common["name"].to_numpy(), common["cost"].to_numpy()))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        places = _Places(shared.value[0])
         for batch in batches:
             if not batch.num_rows:
                 continue
-            parts = [_measure(block, *shared.value) for block in text.blocks(batch.column("text"))]
+            parts = [_measure(block, *shared.value, places) for block in text.blocks(batch.column("text"))]
             columns = {name: np.concatenate([part[name] for part in parts]) for name in [*COUNTS, "n_rare", "rare"]}
             ends = np.concatenate(([0], np.cumsum(columns["n_rare"]))).astype(np.int32)
             arrays = [pa.array(columns[name], pa.int64()) for name in COUNTS] + [pa.ListArray.from_arrays(pa.array(ends), pa.array(columns["rare"]))]

@@ -88,3 +88,12 @@ def test_rare_ngrams_count_as_much_as_common_ones(spark, monkeypatch):
     monkeypatch.setattr(quality, "COMMON", 50)
     monkeypatch.setattr(quality, "HELD", 100)
     assert sorted(map(str, judge_quality(docs).collect())) == whole
+
+
+def test_places_are_those_of_a_binary_search():
+    rng = np.random.default_rng(2)
+    low, high = np.iinfo(np.int64).min, np.iinfo(np.int64).max
+    for size in (0, 1, 2, 1000):
+        hashes = np.sort(rng.integers(low, high, size))
+        values = np.concatenate((rng.integers(low, high, 3000), hashes, hashes[:-1] + 1, [low, -1, 0, high]))
+        assert (quality._Places(hashes).find(values) == np.searchsorted(hashes, values)).all()
