@@ -23,8 +23,10 @@ from tarmac.llm import text
 
 ENCODE_BYTES = 1 << 20
 """Text encoded at once; a worker holds several 64-bit numbers for each of its bytes."""
-KNOWN_PIECES = 3_000_000
+KNOWN_PIECES = 600_000
 """Pieces whose ids a worker keeps between blocks; beyond that it starts anew."""
+LEARNT_AT_ONCE = 1 << 12
+"""New pieces given to the tokenizer at once: what it returns takes hundreds of bytes for each."""
 
 
 def vocabulary_path() -> str:
@@ -53,19 +55,21 @@ class Encoder:
 
     def _forget(self) -> None:
         self.hashes = np.zeros(0, np.uint64)
-        self.places = np.zeros(0, np.int64)
+        self.places = np.zeros(0, np.int32)
         self.stops = np.zeros(1, np.int64)
         self.ids = np.zeros(0, np.uint32)
 
     def _learn(self, names: np.ndarray, pieces: list[str]) -> None:
-        encoded = [one.ids for one in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        places = np.arange(len(self.stops) - 1, len(self.stops) - 1 + len(encoded))
-        self.stops = np.concatenate((self.stops, self.stops[-1] + np.cumsum(sizes)))
-        self.ids = np.concatenate((self.ids, np.fromiter(chain.from_iterable(encoded), np.uint32, int(sizes.sum()))))
-        hashes, places = np.concatenate((self.hashes, names)), np.concatenate((self.places, places))
-        order = np.argsort(hashes, kind="stable")
-        self.hashes, self.places = hashes[order], places[order]
+        sizes, ids = [], [self.ids]
+        for first in range(0, len(pieces), LEARNT_AT_ONCE):
+            encoded = [one.ids for one in self.tokenizer.encode_batch_fast(pieces[first : first + LEARNT_AT_ONCE], add_special_tokens=False)]
+            sizes.append(np.fromiter(map(len, encoded), np.int64, len(encoded)))
+            ids.append(np.fromiter(chain.from_iterable(encoded), np.uint32, int(sizes[-1].sum())))
+        self.ids = np.concatenate(ids)
+        at = np.searchsorted(self.hashes, names)
+        self.hashes = np.insert(self.hashes, at, names)
+        self.places = np.insert(self.places, at, np.arange(len(self.stops) - 1, len(self.stops) - 1 + len(pieces), dtype=np.int32))
+        self.stops = np.concatenate((self.stops, self.stops[-1] + np.cumsum(np.concatenate(sizes))))
 
     def _added_tokens(self, block: text.Block) -> list[tuple[int, int]]:
         """Start and end byte of every added token in a block's documents."""

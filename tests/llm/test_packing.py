@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
+from tarmac.llm import text, tokens
 from tarmac.llm.packing import pack_documents
 from tarmac.llm.token_counts import count_section_tokens
 from tarmac.llm.tokens import token_ids, vocabulary_path
@@ -31,6 +32,30 @@ def test_an_end_mark_in_a_text_is_one_token():
     assert bounds[1] == 4 and (ids == 50256).sum() == 3
 
 
+def test_new_pieces_are_encoded_in_small_lots(monkeypatch):
+    monkeypatch.setattr(tokens, "LEARNT_AT_ONCE", 7)
+    monkeypatch.setattr(tokens, "KNOWN_PIECES", 50)
+    sizes = []
+
+    class Counting:
+        def __init__(self, tokenizer):
+            self.tokenizer = tokenizer
+
+        def encode_batch_fast(self, pieces, **options):
+            sizes.append(len(pieces))
+            return self.tokenizer.encode_batch_fast(pieces, **options)
+
+    own = tokens.Encoder(vocabulary_path())
+    own.tokenizer = Counting(own.tokenizer)
+    texts = made_up_texts()
+    found = []
+    for block in text.blocks(pa.array(texts), 2000):
+        ids, bounds = own.encode(block)
+        found += [ids[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+    assert found == encoded(texts)
+    assert max(sizes) == 7
+
+
 def test_sequences_hold_every_token_once(spark):
     texts = made_up_texts()
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, ids string").repartition(3)
