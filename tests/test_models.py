@@ -3,10 +3,12 @@ from datetime import datetime
 
 import pytest
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from oracle_check import assert_same_rows, duck_rows
 from tarmac.config import RunScope
+from tarmac.operators import forests
 from tarmac.operators.boosting import BoostedForests
 from tarmac.plans import modeling
 
@@ -36,6 +38,23 @@ def test_squared_boosting_splits_numeric_features(spark):
     assert abs(got[10.0] - 10.0) < 1.0 and abs(got[90.0] - 100.0) < 1.0
 
 
+def test_large_forest_is_grown_in_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(forests, "TREES_TOGETHER", 3)
+    rows = _rows(spark)
+    learner = RandomForestRegressor(labelCol="y", numTrees=7, maxDepth=2, seed=1)
+    model = forests.Forest(learner).fit(rows)
+    assert [part.getNumTrees for part in model.parts] == [3, 2, 2]
+    assert len({part.toDebugString.split("\n", 1)[1] for part in model.parts}) == 3
+    found = model.transform(rows)
+    assert found.columns == [*rows.columns, "prediction"]
+    features = rows.first()["features"]
+    mean = sum(tree.predict(features) for part in model.parts for tree in part.trees) / 7
+    assert found.first()["prediction"] == pytest.approx(mean)
+    model.save(str(tmp_path / "forest"))
+    again = forests.ForestModel.load(spark, str(tmp_path / "forest")).transform(rows)
+    assert [r.prediction for r in again.collect()] == [r.prediction for r in found.collect()]
+
+
 def test_guard_reasons(spark):
     from tarmac.operators.guard import Guard
     g = Guard(("rw",), {"rw": ("05",)}, {"rw": ("17C",)}, 9.0)
